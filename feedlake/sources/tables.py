@@ -15,6 +15,17 @@ FEEDS = (
 )
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The feed ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """The feed ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Parsing a feed is CPU-heavy per row, so a feed that the scan would read
+    in fewer tasks than the cluster has cores (a few large row groups) is
+    spread round-robin over the cores first.  A feed stored in many files is
+    read as it is, without the extra shuffle.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
