@@ -1,7 +1,9 @@
 """DuckDB statements that state what some jobs return, kept beside the jobs.
 
 Each ``<name>.sql`` file next to a job module computes that job's result
-from the raw feed tables registered as views under their own names.  Tests
+from the raw feed tables registered as views under their own names.  A file
+whose first line is ``-- reads: history_latest_state`` selects from that
+statement's result, which is prefixed as a common table expression.  Tests
 compare the Spark jobs with them.
 """
 
@@ -10,10 +12,20 @@ from __future__ import annotations
 from pathlib import Path
 
 _PLANS = Path(__file__).parent / "plans"
+_READS = "-- reads: "
 
 
 def reference_sql(name: str) -> str:
-    return (_PLANS / f"{name}.sql").read_text()
+    text = (_PLANS / f"{name}.sql").read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith(_READS):
+        inner = first[len(_READS):].strip()
+        body = "\n".join(text.splitlines()[1:]).lstrip()
+        head = f"WITH {inner} AS (\n{reference_sql(inner)}\n)"
+        if body[:5].upper() == "WITH ":
+            return f"{head},\n{body[5:]}"
+        return f"{head}\n{body}"
+    return text
 
 
 def available() -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -20,6 +21,8 @@ def duckdb_frame(sql: str, data_dir: str, tables: list[str]) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
