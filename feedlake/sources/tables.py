@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEEDS = (
     "history_responses",
@@ -15,17 +16,24 @@ FEEDS = (
 )
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The feed ``name`` stored as ``<data_dir>/<name>.parquet``.
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The feed ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-    Parsing a feed is CPU-heavy per row, so a feed that the scan would read
-    in fewer tasks than the cluster has cores (a few large row groups) is
-    spread round-robin over the cores first.  A feed stored in many files is
-    read as it is, without the extra shuffle.
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing, when the scan gives fewer tasks.
+
+    A feed stored in a few large row groups is read by few tasks; parsing
+    its bodies there would leave most cores idle.  Rows are then hashed on
+    their position, which also keeps filters on parsed fields above the
+    shuffle (so parsing is not repeated below it), while filters placed
+    before this call still reach the scan.  Streams and feeds already read
+    by many tasks pass through unchanged.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
