@@ -41,14 +41,16 @@ def history_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_latest(candidates: DataFrame) -> DataFrame:
     """Reduce candidate rows (state columns, has_end, attrs) to one per query_id."""
     tie = [c for c in STATE_COLUMNS if c not in ("query_id", "last_seen")]
-    order = F.struct("has_end", "last_seen", *tie, "attrs")
+    order = F.struct("has_end", "last_seen", *tie)
+    # attrs is taken with max_by, not inside the ordering key, so reports
+    # that never read attributes do not pay for extracting them.
     best = (
         candidates.where(F.col("query_id").isNotNull())
         .groupBy("query_id")
-        .agg(F.max(order).alias("w"))
+        .agg(F.max(order).alias("w"), F.max_by("attrs", order).alias("attrs"))
     )
     return best.select("query_id", *[F.col(f"w.{c}").alias(c) for c in STATE_COLUMNS[1:]],
-                       F.col("w.has_end").alias("has_end"), F.col("w.attrs").alias("attrs"))
+                       F.col("w.has_end").alias("has_end"), "attrs")
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

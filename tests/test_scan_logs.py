@@ -38,3 +38,17 @@ def test_validation_reports_first_failure(spark):
     got = {r["line_no"]: r["reason"] for r in L.line_problems(_lines(spark, lines)).collect()}
     assert got == {0: "blank", 1: "field_count", 2: "md5", 3: "timestamp", 4: "scan_result", 5: "file_size",
                    6: None, 7: None}
+
+
+def test_raw_log_files_parse_like_the_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from feedlake.sources.files import read_text_lines
+
+    folder = tmp_path / "s1" / "2026-03-02"
+    folder.mkdir(parents=True)
+    (folder / "scan.log").write_text("h,t,ok,clean,10,exe\n\nh\tt\tok\r\n")
+    lines = read_text_lines(spark, str(tmp_path / "*" / "*" / "scan.log"), "log_file")
+    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
+    got = sorted(tuple(r)[2:5] for r in L.parse_scan_lines(lines).collect())
+    assert got == [("h", "t", "ok"), ("h", "t", "ok")]
