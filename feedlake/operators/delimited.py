@@ -43,3 +43,23 @@ def field_count(line: Column, seps: str = ",\t") -> Column:
     """Number of fields split at any of ``seps`` outside double-quoted sections."""
     unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "x")
     return F.size(F.split(unquoted, f"[{seps}]", -1))
+
+
+def positional_fields(line: Column, width: int, sep: str = "\t") -> Column:
+    """A struct of ``width`` anonymous string fields ``_c0.._c{width-1}`` parsed from ``line``."""
+    return delimited_fields(line, [f"_c{i}" for i in range(width)], sep)
+
+
+def head_lines(body: Column, n: int) -> Column:
+    """The first ``n`` lines of a text body (split at LF or CRLF), as an array, for posexplode."""
+    return F.slice(F.split(body, "\r?\n"), 1, n)
+
+
+def collapse_whitespace(line: Column) -> Column:
+    """Commas to spaces, white-space runs to one space, ends trimmed (same as ``space_line``)."""
+    return space_line(line)
+
+
+def normalize_delimiters(line: Column, old: str = ",", new: str = "\t") -> Column:
+    """Replace every ``old`` character by ``new``, quotes included."""
+    return F.translate(line, old, new)

@@ -52,3 +52,14 @@ def test_raw_log_files_parse_like_the_table(spark, tmp_path):
     lines = lines.withColumn("line_no", F.monotonically_increasing_id())
     got = sorted(tuple(r)[2:5] for r in L.parse_scan_lines(lines).collect())
     assert got == [("h", "t", "ok"), ("h", "t", "ok")]
+
+
+def test_positional_fields_and_head_lines(spark):
+    from pyspark.sql import functions as F
+
+    from feedlake.operators.delimited import head_lines, positional_fields
+
+    df = spark.createDataFrame([("a\tb\tc", "l1\r\nl2\nl3\n")], "line string, body string")
+    r = df.select(positional_fields(F.col("line"), 4).alias("f"), head_lines(F.col("body"), 2).alias("h")).first()
+    assert tuple(r["f"]) == ("a", "b", "c", None) and r["f"].__fields__ == ["_c0", "_c1", "_c2", "_c3"]
+    assert r["h"] == ["l1", "l2"]
