@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions import json as J
 from feedlake.functions.text import statement_fingerprint
 from feedlake.operators.concurrency import daily_peak_concurrency
 from feedlake.operators.ranking import top_k_per_group

@@ -21,7 +21,6 @@ from feedlake.operators import records as R
 from feedlake.operators.sessions import gap_sessions
 from feedlake.session import fresh_database, fresh_dir, use_utc
 from feedlake.sinks import tables as K
-from feedlake.sources import history as H
 from feedlake.streaming.runner import feed_stream, run_available
 
 

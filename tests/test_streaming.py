@@ -8,7 +8,6 @@ from feedlake.plans import history_load as HL
 from feedlake.plans import profiles as P
 from feedlake.plans import scan_logs as L
 from feedlake.session import fresh_database, fresh_dir
-from feedlake.sinks import tables as K
 from feedlake.sources.tables import read_feed
 from feedlake.streaming import feeds as SF
 from feedlake.streaming import history as SH
