@@ -171,7 +171,9 @@ def scanner_daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = keyed(parsed).groupBy(*keys).agg(
         F.count("*").alias("n_records"), F.count_if(F.col("scan_result") == "infected").alias("n_infected"),
         F.count_if(F.to_date("scan_time") < F.col("log_date")).alias("n_late"))
-    out = n_lines.join(recs, ["scanner", "log_date"], "full")
+    recs = recs.withColumnRenamed("scanner", "_s").withColumnRenamed("log_date", "_d")
+    same = F.col("scanner").eqNullSafe(F.col("_s")) & F.col("log_date").eqNullSafe(F.col("_d"))
+    out = n_lines.join(recs, same, "left")
     return out.select("scanner", "log_date", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ["n_records", "n_infected", "n_late"]])
 
