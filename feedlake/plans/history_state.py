@@ -9,6 +9,8 @@ query seen many times never meets its copies outside one reducer.
 
 from __future__ import annotations
 
+from feedlake.sqltext import sql_string
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +79,7 @@ def merge_latest_state(spark: SparkSession, candidates: DataFrame, database: str
     path = f"{warehouse}/{table}/version={uuid.uuid4().hex[:12]}"
     K.write_parquet(merged, path, mode="overwrite")
     if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(path)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:
         K.publish_table(spark, database, table, path, spark.read.parquet(path).schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from feedlake.sqltext import sql_string
+
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,7 +46,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def fresh_database(spark: SparkSession, label: str, location: str) -> str:
     """A new catalog database whose tables live under ``location``."""
     name = f"{label}_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_string(location)}")
     return name
 
 

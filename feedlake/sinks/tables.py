@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedlake.sqltext import quote, sql_string
+
 COMPRESSION = "zstd"
 
 
-def quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
 
 
 def table_ident(database: str | None, table: str) -> str:
@@ -50,7 +50,7 @@ def publish_table(spark: SparkSession, database: str | None, table: str, path: s
         exists = False
     if not exists:
         parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} ({_ddl(schema)}) USING parquet{parts} LOCATION {sql_string(path)}")
     if partition_by:
         spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {ident}")

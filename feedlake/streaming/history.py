@@ -11,6 +11,8 @@ checkpoint.
 
 from __future__ import annotations
 
+from feedlake.sqltext import sql_string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def publish_recursive(spark: SparkSession, database: str, table: str, path: str,
     ident = K.table_ident(database, table)
     if not spark.catalog.tableExists(f"{database}.{table}"):
         ddl = ", ".join(f"{K.quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {ident} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {ident} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(path)}")
     spark.sql(f"REFRESH TABLE {ident}")
     return ident
 

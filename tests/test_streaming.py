@@ -95,3 +95,24 @@ def test_live_counts_match_batch(spark, sf):
     recs = SH._stream_records(resp).withColumn("window_start", F.date_trunc("hour", "start_time"))
     exp = recs.groupBy("window_start", "query_type").agg(F.countDistinct("query_id").alias("n"))
     assert got == sorted((tuple(r) for r in exp.collect()), key=key)
+
+
+def test_live_sessions_match_batch_sessions(spark, sf):
+    from feedlake.operators.sessions import gap_sessions
+
+    tmp = tempfile.mkdtemp(prefix="live-s-", dir="/tmp")
+    resp = read_feed(spark, sf, "history_responses")
+    parts = _split(spark, resp, F.col("response_id"), 2, f"{tmp}/parts")
+    source, wh, ckpt = f"{tmp}/source", fresh_dir(spark, "test-ls"), f"{tmp}/ckpt"
+    for p in parts:
+        _release(spark, [p], source)
+        path = SH.seen_user_records(spark, source, wh, ckpt)
+    seen = spark.read.parquet(path)
+    assert seen.count() == seen.select("query_id").distinct().count()
+    recs = SH._stream_records(resp).where("user is not null")
+    assert seen.select("query_id").distinct().count() == recs.select("query_id").distinct().count()
+    got = sorted(tuple(r) for r in gap_sessions(seen, ["user"], "start_time", 1800).select("user", "session_start", "n").collect())
+    firsts = recs.dropDuplicates(["query_id"])
+    if firsts.count() == recs.select("query_id", "user", "start_time").distinct().count():
+        exp = sorted(tuple(r) for r in gap_sessions(firsts, ["user"], "start_time", 1800).select("user", "session_start", "n").collect())
+        assert got == exp
