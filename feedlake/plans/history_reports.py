@@ -20,6 +20,12 @@ from feedlake.plans.history_state import latest_state
 HISTORY_TYPES = ["QUERY", "DDL", "DML"]
 
 
+def _state(spark: SparkSession, data_dir: str, state: DataFrame | None) -> DataFrame:
+    """The latest state per query: ``state`` when given (the merged history_latest
+    table), else derived from the feeds under ``data_dir``."""
+    return state if state is not None else latest_state(spark, data_dir)
+
+
 def _day():
     return F.to_date("start_time").alias("day")
 
@@ -34,67 +40,67 @@ def _sum0(c):
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def daily_query_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_query_volume(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Queries per UTC day, type and state with total run time and distinct users."""
-    s = latest_state(spark, data_dir).where(F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
     return s.groupBy(_day(), "query_type", "query_state").agg(
         F.count("*").alias("n"), F.sum("duration_ms").cast("bigint").alias("total_duration_ms"),
         F.countDistinct("user").alias("n_users"),
     )
 
 
-def user_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_daily_usage(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per user and day: queries, failures, run time and rows produced, for chargeback."""
-    s = latest_state(spark, data_dir).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     return s.groupBy("user", _day()).agg(
         F.count("*").alias("n_queries"), F.count_if(F.col("query_state") == "EXCEPTION").alias("n_failed"),
         _sum0("duration_ms").alias("total_duration_ms"), _sum0("rows_produced").alias("total_rows"),
     )
 
 
-def slowest_queries_daily_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def slowest_queries_daily_top(spark: SparkSession, data_dir: str, k: int = 10, state: DataFrame | None = None) -> DataFrame:
     """The ``k`` longest-running queries of each UTC day."""
-    s = latest_state(spark, data_dir).where(F.col("start_time").isNotNull() & F.col("duration_ms").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull() & F.col("duration_ms").isNotNull())
     s = s.select(_day(), "query_id", "user", "pool", "duration_ms", "statement")
     top = top_k_per_group(s, ["day"], [F.col("duration_ms").desc(), F.col("query_id").asc()], k,
                           salt_key=F.col("query_id"))
     return top.select("day", F.col("rank").cast("int"), "query_id", "user", "pool", "duration_ms", "statement")
 
 
-def failure_rate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rate_by_user(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Share of each user's finished queries that ended in an exception."""
-    s = latest_state(spark, data_dir).where(
+    s = _state(spark, data_dir, state).where(
         F.col("user").isNotNull() & F.col("query_state").isin("FINISHED", "EXCEPTION"))
     out = s.groupBy("user").agg(F.count("*").alias("n"),
                                 F.count_if(F.col("query_state") == "EXCEPTION").alias("n_exception"))
     return out.withColumn("failure_rate", F.col("n_exception") / F.col("n"))
 
 
-def coordinator_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinator_hourly_load(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Queries started and time spent per coordinator and UTC hour."""
-    s = latest_state(spark, data_dir).where(F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
     return s.groupBy("coordinator_host", F.date_trunc("hour", "start_time").alias("hour")).agg(
         F.count("*").alias("n_started"), _sum0("duration_ms").alias("total_duration_ms"),
         F.count_if(F.col("end_time").isNull()).alias("n_running_at_end"),
     )
 
 
-def pool_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def pool_peak_concurrency(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per pool and day, the most queries running at one instant, and when first."""
-    return daily_peak_concurrency(latest_state(spark, data_dir), "pool", "start_time", "end_time")
+    return daily_peak_concurrency(_state(spark, data_dir, state), "pool", "start_time", "end_time")
 
 
-def user_query_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+def user_query_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, state: DataFrame | None = None) -> DataFrame:
     """Each user's work sessions, split by more than ``gap_minutes`` idle."""
-    s = latest_state(spark, data_dir).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     out = gap_sessions(s, ["user"], "start_time", gap_minutes * 60, {"total_duration_ms": F.col("duration_ms")})
     return out.select("user", "session_start", "session_end", F.col("n").alias("n_queries"),
                       F.coalesce("total_duration_ms", F.lit(0)).cast("bigint").alias("total_duration_ms"))
 
 
-def client_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_session_summary(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per client connection session: queries, users, failures, time span and type."""
-    s = latest_state(spark, data_dir)
+    s = _state(spark, data_dir, state)
     sid = F.col("attrs.session_id")
     s = s.where(sid.isNotNull() & (sid != ""))
     return s.groupBy(sid.alias("session_id")).agg(
@@ -105,13 +111,13 @@ def client_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_users_daily(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per day: active users, first-time users and the queries the newcomers ran.
 
     Rows are pre-aggregated to (user, day) before the per-user window, so the
     window sees at most one row per user and active day.
     """
-    s = latest_state(spark, data_dir).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     ud = s.groupBy("user", _day()).agg(F.count("*").alias("n"))
     ud = ud.withColumn("first_day", F.min("day").over(Window.partitionBy("user")))
     new = F.col("day") == F.col("first_day")
@@ -121,9 +127,9 @@ def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def oom_and_spill_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+def oom_and_spill_by_pool(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per pool: out-of-memory queries, queries that spilled, and bytes spilled."""
-    s = latest_state(spark, data_dir)
+    s = _state(spark, data_dir, state)
     spilled = _digits("memory_spilled")
     return s.groupBy("pool").agg(
         F.count("*").alias("n"),
@@ -133,9 +139,9 @@ def oom_and_spill_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def memory_peak_by_pool_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_peak_by_pool_daily(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per pool and day: largest and mean per-node peak memory against estimates."""
-    s = latest_state(spark, data_dir).where(F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
     peak, est = _digits("memory_per_node_peak"), _digits("estimated_per_node_peak_memory")
     return s.groupBy("pool", _day()).agg(
         F.count("*").alias("n"), F.count(peak).alias("n_measured"),
@@ -144,9 +150,9 @@ def memory_peak_by_pool_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hdfs_locality_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def hdfs_locality_by_database(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per database: bytes read and how much came from local, remote and cache."""
-    s = latest_state(spark, data_dir)
+    s = _state(spark, data_dir, state)
     read = _digits("hdfs_bytes_read")
     out = s.groupBy("database").agg(
         F.count(read).alias("n_queries"), _sum0(read).alias("bytes_read"),
@@ -157,31 +163,31 @@ def hdfs_locality_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("local_share", F.when(F.col("bytes_read") != 0, F.col("bytes_local") / F.col("bytes_read")))
 
 
-def fingerprinted(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = latest_state(spark, data_dir).where(F.col("statement").isNotNull())
+def fingerprinted(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
+    s = _state(spark, data_dir, state).where(F.col("statement").isNotNull())
     return s.withColumn("fingerprint", statement_fingerprint(F.col("statement")))
 
 
-def statement_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_fingerprints(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Queries grouped by statement shape, literals masked."""
-    return fingerprinted(spark, data_dir).groupBy("fingerprint").agg(
+    return fingerprinted(spark, data_dir, state).groupBy("fingerprint").agg(
         F.count("*").alias("n_queries"), F.countDistinct("user").alias("n_users"),
         _sum0("duration_ms").alias("total_duration_ms"), F.min("query_id").alias("example_query_id"),
     )
 
 
-def database_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_usage_rollup(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Queries per database and type, with per-database subtotals and a grand total."""
-    s = latest_state(spark, data_dir)
+    s = _state(spark, data_dir, state)
     out = s.rollup("database", "query_type").agg(
         F.grouping_id().alias("_g"), F.count("*").alias("n"), _sum0("duration_ms").alias("total_duration_ms"))
     level = F.when(F.col("_g") == 0, "database_type").when(F.col("_g") == 1, "database").otherwise("all")
     return out.select(level.alias("level"), "database", "query_type", "n", "total_duration_ms")
 
 
-def daily_type_counts_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_type_counts_change(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Daily count per query type and its change from the previous calendar day."""
-    s = latest_state(spark, data_dir).where(F.col("query_type").isin(*HISTORY_TYPES) & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("query_type").isin(*HISTORY_TYPES) & F.col("start_time").isNotNull())
     counts = s.groupBy("query_type", _day()).agg(F.count("*").alias("n"))
     span = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day")).select(
@@ -192,18 +198,18 @@ def daily_type_counts_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return full.withColumn("prev_n", prev).withColumn("change", F.col("n") - F.col("prev_n"))
 
 
-def user_activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_rank(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Users ranked by queries per day (dense rank) with their share of the day."""
-    s = latest_state(spark, data_dir).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     ud = s.groupBy(_day(), "user").agg(F.count("*").alias("n"))
     w = Window.partitionBy("day")
     return ud.select("day", "user", "n", F.dense_rank().over(w.orderBy(F.col("n").desc())).cast("int").alias("rank"),
                      (F.col("n") / F.sum("n").over(w)).alias("share"))
 
 
-def dml_rows_inserted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def dml_rows_inserted_daily(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per database and day: DML statements, failures, rows and bytes written."""
-    s = latest_state(spark, data_dir).where((F.col("query_type") == "DML") & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where((F.col("query_type") == "DML") & F.col("start_time").isNotNull())
     return s.groupBy("database", _day()).agg(
         F.count("*").alias("n"), F.count_if(F.col("query_state") == "EXCEPTION").alias("n_failed"),
         _sum0(_digits("rows_inserted")).alias("rows_inserted"),
@@ -211,18 +217,18 @@ def dml_rows_inserted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ddl_activity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def ddl_activity_by_type(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """DDL statements per kind and database, with failures and time span."""
-    s = latest_state(spark, data_dir).where(F.col("query_type") == "DDL")
+    s = _state(spark, data_dir, state).where(F.col("query_type") == "DDL")
     return s.groupBy(F.col("attrs.ddl_type").alias("ddl_type"), "database").agg(
         F.count("*").alias("n"), F.count_if(F.col("query_state") == "EXCEPTION").alias("n_failed"),
         F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"),
     )
 
 
-def admission_queue_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_queue_by_pool(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Per pool: share of queries that waited for admission and their planning wait."""
-    s = latest_state(spark, data_dir)
+    s = _state(spark, data_dir, state)
     out = s.groupBy("pool").agg(
         F.count("*").alias("n"),
         F.count_if(F.lower(F.col("attrs.admission_result")).contains("queued")).alias("n_queued"),
@@ -233,9 +239,9 @@ def admission_queue_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_duration_anomalies(spark: SparkSession, data_dir: str, min_rows: int = 20,
-                             z_limit: float = 3.0) -> DataFrame:
+                             z_limit: float = 3.0, state: DataFrame | None = None) -> DataFrame:
     """Finished queries whose log run time is more than ``z_limit`` deviations above the user's mean."""
-    s = latest_state(spark, data_dir).where(
+    s = _state(spark, data_dir, state).where(
         F.col("user").isNotNull() & (F.col("query_state") == "FINISHED") & (F.col("duration_ms") > 0))
     s = s.select("query_id", "user", "duration_ms", F.log(F.col("duration_ms").cast("double")).alias("x"))
     stats = s.groupBy("user").agg(F.count("*").alias("c"), F.avg("x").alias("m"), F.stddev_pop("x").alias("sd"))
@@ -244,16 +250,16 @@ def query_duration_anomalies(spark: SparkSession, data_dir: str, min_rows: int =
     return s.join(stats, "user").select("query_id", "user", "duration_ms", z.alias("z")).where(F.col("z") > z_limit)
 
 
-def pool_duration_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def pool_duration_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000, state: DataFrame | None = None) -> DataFrame:
     """Approximate p50, p95 and p99 run time per pool in one pass (mergeable sketches)."""
-    s = latest_state(spark, data_dir).where(F.col("duration_ms").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("duration_ms").isNotNull())
     q = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
     out = s.groupBy("pool").agg(F.count("*").alias("n"), q.alias("q"))
     return out.select("pool", "n", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
 
 
-def daily_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def daily_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01, state: DataFrame | None = None) -> DataFrame:
     """Estimated distinct users per day with HyperLogLog++ (relative error ``rsd``)."""
-    s = latest_state(spark, data_dir).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
+    s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     return s.groupBy(_day()).agg(F.count("*").alias("n_queries"),
                                  F.approx_count_distinct("user", rsd).cast("double").alias("n_users_est"))

@@ -150,3 +150,14 @@ def test_quantiles_are_exact_for_small_groups(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 51)], "d bigint")
     q = df.agg(F.percentile_approx("d", [0.5, 0.95, 0.99], 10000)).collect()[0][0]
     assert q == [25, 48, 50]
+
+
+def test_reports_read_a_merged_state_table(spark, sf):
+    wh = fresh_dir(spark, "test-state-reports")
+    db = fresh_database(spark, "t", wh)
+    HS.history_latest_state(spark, sf, wh, db)
+    table = spark.table(f"{db}.history_latest")
+    for report in (HR.oom_and_spill_by_pool, HR.user_daily_usage, HR.statement_fingerprints):
+        a = sorted(map(tuple, report(spark, sf).collect()), key=str)
+        b = sorted(map(tuple, report(spark, sf, state=table).collect()), key=str)
+        assert a == b
