@@ -59,3 +59,35 @@ def test_longest_prefix_matches_brute_force(spark):
         ip = ipaddress.IPv4Address(a)
         cands = [(net.prefixlen, -i, g) for net, i, g in nets if ip in net]
         assert got.get(a) == (max(cands)[2] if cands else None)
+
+
+def _archive_feed(spark, folder, rows):
+    """Write a geo_archives feed of (archive_id, edition, fetched_at, members) rows to ``folder``."""
+    import datetime as dt
+
+    data = [(a, e, f"http://mirror.example/{a}.zip", dt.datetime(2026, 3, d), _zip(m)) for a, e, d, m in rows]
+    spark.createDataFrame(data, "archive_id bigint, edition string, url string, fetched_at timestamp, content binary") \
+        .write.mode("overwrite").parquet(f"{folder}/geo_archives.parquet")
+
+
+def test_refresh_rejects_unsafe_names_and_replaces_tables(spark, tmp_path):
+    from feedlake.session import fresh_database, fresh_dir
+
+    feed = str(tmp_path / "feed")
+    _archive_feed(spark, feed, [
+        (1, "city", 1, {"c/City-Blocks.csv": b"network,geoname_id\n10.0.0.0/8,1\n", "v1.2/x.csv": b"a\n1\n",
+                        "LICENSE.txt": b"text\n"}),
+        (2, "locdb", 1, {"DB1.CSV": b"a\n1\n", "DB1.IPV6.CSV": b"a\n2\n"}),
+    ])
+    wh = fresh_dir(spark, "test-geo")
+    db = fresh_database(spark, "t", wh)
+    out = {r["member"]: (r["table_name"], r["status"], r["n_columns"], r["n_rows"])
+           for r in G.geo_archive_refresh(spark, feed, wh, db).collect()}
+    assert out == {"c/City-Blocks.csv": ("City_Blocks", "written", 2, 1), "v1.2/x.csv": ("", "rejected", None, None),
+                   "DB1.CSV": ("DB1", "rejected", None, None), "DB1.IPV6.CSV": ("DB1", "rejected", None, None)}
+    assert not spark.catalog.tableExists(f"{db}.DB1")
+    _archive_feed(spark, feed, [
+        (3, "city", 2, {"c/City-Blocks.csv": b"network,geoname_id,postal\n10.1.0.0/16,2,007\n10.2.0.0/16,3,\n"})])
+    G.geo_archive_refresh(spark, feed, wh, db).collect()
+    rows = sorted(tuple(r) for r in spark.table(f"{db}.City_Blocks").collect())
+    assert rows == [("10.1.0.0/16", "2", "007"), ("10.2.0.0/16", "3", None)]

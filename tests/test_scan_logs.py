@@ -63,3 +63,23 @@ def test_positional_fields_and_head_lines(spark):
     r = df.select(positional_fields(F.col("line"), 4).alias("f"), head_lines(F.col("body"), 2).alias("h")).first()
     assert tuple(r["f"]) == ("a", "b", "c", None) and r["f"].__fields__ == ["_c0", "_c1", "_c2", "_c3"]
     assert r["h"] == ["l1", "l2"]
+
+
+def test_partitioned_export_replaces_only_written_dates(spark, tmp_path):
+    import datetime as dt
+
+    from feedlake.session import fresh_database, fresh_dir
+
+    md5 = "5f0c2a9be1d84c7739a6e02f4b1d9c83"
+    feed = str(tmp_path / "feed")
+    first = [f"{md5},2026-03-01T00:00:00,clean,allow,1,pdf", f"{md5},2026-03-02T00:00:00,clean,allow,1,pdf",
+             f"{md5},bad-time,clean,allow,1,pdf"]
+    _lines(spark, first).write.parquet(f"{feed}/scan_logs.parquet")
+    wh = fresh_dir(spark, "test-export")
+    db = fresh_database(spark, "t", wh)
+    got = {r["scan_date"]: r["n_rows"] for r in L.scan_log_partitioned_export(spark, feed, wh, db).collect()}
+    assert got == {dt.date(2026, 3, 1): 1, dt.date(2026, 3, 2): 1, None: 1}
+    second = [f"{md5},2026-03-02T01:00:00,clean,allow,1,pdf", f"{md5},2026-03-02T02:00:00,clean,allow,1,pdf"]
+    _lines(spark, second).write.mode("overwrite").parquet(f"{feed}/scan_logs.parquet")
+    got = {r["scan_date"]: r["n_rows"] for r in L.scan_log_partitioned_export(spark, feed, wh, db).collect()}
+    assert got == {dt.date(2026, 3, 1): 1, dt.date(2026, 3, 2): 2, None: 1}
