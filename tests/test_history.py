@@ -161,3 +161,19 @@ def test_reports_read_a_merged_state_table(spark, sf):
         a = sorted(map(tuple, report(spark, sf).collect()), key=str)
         b = sorted(map(tuple, report(spark, sf, state=table).collect()), key=str)
         assert a == b
+
+
+def test_restart_after_a_stopped_run(spark, sf):
+    wh = fresh_dir(spark, "test-restart-partial")
+    db = fresh_database(spark, "t", wh)
+    HL.daily_history_restart(spark, sf, "2026-03-19", wh, db).collect()
+    other_before = spark.table(f"{db}.history_query").where("load_date = '2026-03-18'").count()
+    # rows a stopped run left behind for the day: a partial, duplicated copy
+    leftover = spark.table(f"{db}.history_query").where("load_date = '2026-03-18'").limit(3)
+    leftover = leftover.withColumn("load_date", F.lit(dt.date(2026, 3, 19)))
+    leftover.write.mode("append").partitionBy("load_date").parquet(f"{wh}/history_query")
+    after = {r["query_type"]: r["n"] for r in HL.daily_history_restart(spark, sf, "2026-03-20", wh, db).collect()}
+    wh2 = fresh_dir(spark, "test-restart-clean")
+    once = {r["query_type"]: r["n"] for r in HL.daily_history_restart(spark, sf, "2026-03-20", wh2, fresh_database(spark, "t", wh2)).collect()}
+    assert after == once
+    assert spark.table(f"{db}.history_query").where("load_date = '2026-03-18'").count() == other_before
