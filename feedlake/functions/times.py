@@ -15,10 +15,6 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def hour_start(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
-
-
 # A scan time: date, 'T' or a space, time of day, optional 'Z'.
 SCAN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
 
