@@ -2,9 +2,9 @@
 
 Each ``<name>.sql`` file next to a job module computes that job's result
 from the raw feed tables registered as views under their own names.  A file
-whose first line is ``-- reads: history_latest_state`` selects from that
-statement's result, which is prefixed as a common table expression.  Tests
-compare the Spark jobs with them.
+whose first line is ``-- reads: a, b`` selects from the results of the
+statements ``a`` and ``b``, which are prefixed as common table expressions
+(each once, in dependency order).  Tests compare the Spark jobs with them.
 """
 
 from __future__ import annotations
@@ -15,17 +15,33 @@ _PLANS = Path(__file__).parent / "plans"
 _READS = "-- reads: "
 
 
-def reference_sql(name: str) -> str:
+def _split(name: str) -> tuple[list[str], str]:
     text = (_PLANS / f"{name}.sql").read_text()
-    first = text.splitlines()[0] if text else ""
-    if first.startswith(_READS):
-        inner = first[len(_READS):].strip()
-        body = "\n".join(text.splitlines()[1:]).lstrip()
-        head = f"WITH {inner} AS (\n{reference_sql(inner)}\n)"
-        if body[:5].upper() == "WITH ":
-            return f"{head},\n{body[5:]}"
-        return f"{head}\n{body}"
-    return text
+    lines = text.splitlines()
+    if lines and lines[0].startswith(_READS):
+        deps = [d.strip() for d in lines[0][len(_READS):].split(",") if d.strip()]
+        return deps, "\n".join(lines[1:]).lstrip()
+    return [], text
+
+
+def _ordered(name: str, seen: list[str]) -> None:
+    deps, _ = _split(name)
+    for d in deps:
+        if d not in seen:
+            _ordered(d, seen)
+            seen.append(d)
+
+
+def reference_sql(name: str) -> str:
+    deps, body = _split(name)
+    if not deps:
+        return body
+    order: list[str] = []
+    _ordered(name, order)
+    ctes = ",\n".join(f"{d} AS (\n{_split(d)[1]}\n)" for d in order)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:
