@@ -11,6 +11,7 @@ from feedlake.sources.archives import expand_archives
 
 
 def _zip(members: dict[str, bytes]) -> bytes:
+    """A made-up ZIP archive for the tests."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for name, data in members.items():

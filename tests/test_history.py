@@ -45,6 +45,7 @@ def _records_frame(spark, lines):
 
 
 def test_backfill_routes_and_shapes_edge_records(spark):
+    # made-up dump lines for the test, including deliberately broken JSON
     lines = [
         '[{"queryType":"DDL","rowsProduced":5},{}]',
         '{"queryType":"ddl"}', '{"querytype":"DDL"}', '{bad', '   ', '[]', '7',

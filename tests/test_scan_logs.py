@@ -2,6 +2,7 @@ from feedlake.plans import scan_logs as L
 
 
 def _lines(spark, lines):
+    """Made-up scan log lines for the tests, in one file."""
     rows = [("/data/scanlogs/s1/2026-03-02/scan.log", i, l) for i, l in enumerate(lines)]
     return spark.createDataFrame(rows, "log_file string, line_no bigint, line string")
 

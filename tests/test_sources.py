@@ -19,6 +19,7 @@ def test_basic_auth_header_reads_the_environment(monkeypatch):
 
 def test_json_dump_files_read_with_a_fixed_schema(spark, tmp_path):
     path = tmp_path / "d.json"
+    # made-up dump records for the test; the last line is deliberately broken
     path.write_text("\n".join([json.dumps({"queryId": "a", "queryType": "QUERY", "extra": 1}),
                                json.dumps([{"queryId": "b"}, {"queryId": "c", "queryType": "DDL"}]), "{bad"]))
     schema = T.StructType([T.StructField("queryId", T.StringType()), T.StructField("queryType", T.StringType())])
