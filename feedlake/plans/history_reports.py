@@ -263,3 +263,20 @@ def daily_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float =
     s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     return s.groupBy(_day()).agg(F.count("*").alias("n_queries"),
                                  F.approx_count_distinct("user", rsd).cast("double").alias("n_users_est"))
+
+
+def pool_admission_wait_daily(spark: SparkSession, data_dir: str, state: DataFrame | None = None,
+                              accuracy: int = 10000) -> DataFrame:
+    """Per pool and UTC day: queries, queued queries, and approximate p50/p90 planning wait (ms).
+
+    Admission pressure shows up as a growing queued share and a rising
+    planning-wait tail; the percentiles come from mergeable sketches, so one
+    pass suffices however large a pool's day is.
+    """
+    s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
+    wait = _digits("planning_wait_time")
+    out = s.groupBy("pool", _day()).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.lower(F.col("attrs.admission_result")).contains("queued")).alias("n_queued"),
+        F.percentile_approx(wait, [0.5, 0.9], accuracy).alias("q"))
+    return out.select("pool", "day", "n", "n_queued", F.col("q")[0].alias("wait_p50_ms"), F.col("q")[1].alias("wait_p90_ms"))
