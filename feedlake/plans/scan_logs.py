@@ -234,3 +234,19 @@ def top_scanned_files_approx(spark: SparkSession, data_dir: str, k: int = 20) ->
     top = counts.orderBy(F.col("n_est").desc(), F.col("md5").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n_est").desc(), F.col("md5").asc()))
     return top.select(rank.cast("int").alias("rank"), "md5", "n_est")
+
+
+def scanner_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scanner and log date: how far scan times lag behind the file's date.
+
+    lag is the whole days from a record's UTC scan date to the log date, for
+    records with a readable scan time; a stalled scanner shows a growing
+    maximum lag and share of late records.
+    """
+    s = scans(spark, data_dir).where(F.col("scan_time").isNotNull())
+    s = s.select(scanner_of(F.col("log_file")).alias("scanner"), log_date_of(F.col("log_file")).alias("log_date"),
+                 F.to_date("scan_time").alias("scan_date"))
+    lag = F.datediff(F.col("log_date"), F.col("scan_date"))
+    return s.groupBy("scanner", "log_date").agg(
+        F.count("*").alias("n_records"), F.count_if(lag > 0).alias("n_late"),
+        F.max(lag).cast("bigint").alias("max_lag_days"), F.avg(lag).alias("avg_lag_days"))
