@@ -178,3 +178,21 @@ def test_restart_after_a_stopped_run(spark, sf):
     once = {r["query_type"]: r["n"] for r in HL.daily_history_restart(spark, sf, "2026-03-20", wh2, fresh_database(spark, "t", wh2)).collect()}
     assert after == once
     assert spark.table(f"{db}.history_query").where("load_date = '2026-03-18'").count() == other_before
+
+
+def test_only_the_latest_response_of_a_slice_counts(spark):
+    # made-up responses for the test: slice A re-fetched as a 503, slice B re-fetched with more records
+    t0 = dt.datetime(2026, 3, 19, 0, 0, 1)
+    t1 = t0 + dt.timedelta(minutes=30)
+    one = '{"queries": [{"queryType": "QUERY"}]}'
+    two = '{"queries": [{"queryType": "QUERY"}, {"queryType": "DML"}]}'
+    rows = [(1, "c", t0, t1, 1000, t0 + dt.timedelta(hours=1), 200, one),
+            (2, "c", t0, t1, 1000, t0 + dt.timedelta(hours=2), 503, ""),
+            (3, "c", t1, t1 + dt.timedelta(minutes=30), 1000, t0 + dt.timedelta(hours=1), 200, one),
+            (4, "c", t1, t1 + dt.timedelta(minutes=30), 1000, t0 + dt.timedelta(hours=1), 200, two),
+            (5, "c", t0 - dt.timedelta(days=1), t0, 1000, t0, 200, two)]
+    resp = spark.createDataFrame(rows, "response_id bigint, cluster string, slice_start timestamp, slice_end timestamp, "
+                                       "request_limit int, fetched_at timestamp, http_status int, body string")
+    wh = fresh_dir(spark, "test-latest-slice")
+    counts = HL.load_responses(spark, resp, wh, fresh_database(spark, "t", wh), dt.date(2026, 3, 19), False)
+    assert counts == {"QUERY": 1, "DML": 1}
