@@ -92,3 +92,16 @@ def test_refresh_rejects_unsafe_names_and_replaces_tables(spark, tmp_path):
     G.geo_archive_refresh(spark, feed, wh, db).collect()
     rows = sorted(tuple(r) for r in spark.table(f"{db}.City_Blocks").collect())
     assert rows == [("10.1.0.0/16", "2", "007"), ("10.2.0.0/16", "3", None)]
+
+
+def test_client_address_and_cidr_parsing(spark):
+    from feedlake.functions.net import cidr_address, cidr_prefix, client_address, ipv4_to_long
+
+    addrs = ["100.80.33.236:43675", "[fd00::1]:123", "1.2.3.4", "256.1.1.1:80", "a:b:10.0.0.1:9", None]
+    df = spark.createDataFrame([(a,) for a in addrs], "a string")
+    got = [tuple(r) for r in df.select(client_address(F.col("a")), ipv4_to_long(client_address(F.col("a")))).collect()]
+    assert got == [("100.80.33.236", 100 * 2**24 + 80 * 2**16 + 33 * 256 + 236), (None, None), (None, None),
+                   ("256.1.1.1", None), (None, None), (None, None)]
+    nets = spark.createDataFrame([("10.0.0.0/8",), ("10.0.0.0/33",), ("10.0.0.0",), ("x/8",)], "n string")
+    got = [tuple(r) for r in nets.select(cidr_prefix(F.col("n")), cidr_address(F.col("n"))).collect()]
+    assert got == [(8, 10 * 2**24), (None, 10 * 2**24), (None, 10 * 2**24), (8, None)]
