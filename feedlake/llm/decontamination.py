@@ -8,7 +8,6 @@ bucket of patterns ending in that block and compare them word by word.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession

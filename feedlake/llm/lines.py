@@ -8,7 +8,6 @@ document counts.  Documents then probe the arrays, so lines are never joined.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

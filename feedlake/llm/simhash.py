@@ -165,8 +165,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with its own columns.
 
-    Rows that repeat the id of the kept document with the same fingerprint stay as well.
+    Of rows that repeat an id, one stays.  Rows without an id come after all
+    others and are told apart by their texts.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    own = docs.columns
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = near_duplicate_groups(named.select("_id", "text"), words, max_bits, doc_id="_id")
+    kept = groups.where(F.col("_id") == F.col("component_id")).select("_id").distinct()
+    return named.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(*own)
