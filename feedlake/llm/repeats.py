@@ -207,7 +207,11 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 again = found(key, repeated)
                 open_ = np.flatnonzero(found(key, shared) & ~again)
                 n, strings = b.n[open_], b.strings(open_)
-                rows = list(spans_of(b.doc[again], b.start[again], b.start[again] + b.n[again] + length - 1, parts))
+                end = b.start + b.n
+                joins = np.zeros(len(again) + 1, bool)  # whether a phrase continues the repeat before it
+                joins[1:-1] = again[1:] & again[:-1] & (b.doc[1:] == b.doc[:-1]) & (b.start[1:] == end[:-1])
+                first, last = again & ~joins[:-1], again & ~joins[1:]
+                rows = list(spans_of(b.doc[first], b.start[first], end[last] + length - 1, parts))
                 to = part_of(b.trigger[open_], parts)
                 for part in np.unique(to):
                     mine = to == part
