@@ -74,7 +74,7 @@ def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(rows: DataFrame, queries: F.Column, k: int = 5, vector: str = "embedding", vec_id: str = "vec_id",
-            pivots: int = 128, prefix: int = 64, rerank: float = 0.1, least: int = 256, cell_rows: int = 20_000) -> DataFrame:
+            pivots: int = 128, prefix: int = 64, rerank: float = 0.1, least: int = 256, cell_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest cosines found for each row that ``queries`` selects.
 
     All rows are indexed and searched.  They lie in cells of about
@@ -97,7 +97,7 @@ def nearest(rows: DataFrame, queries: F.Column, k: int = 5, vector: str = "embed
     sample = np.array([r.vector for r in distinct.orderBy("key").limit(pivots).collect()] or [[0.0]])
     sample = sample / np.maximum(np.sqrt((sample * sample).sum(1, keepdims=True)), 1e-300)
 
-    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), distinct.count() // cell_rows)
+    cells = max(1, round(distinct.count() / cell_rows))
     stored = distinct.select(F.pmod("key", F.lit(cells)).cast("int").alias("cell"), F.lit(False).alias("query"), "key", "vector", "ids")
     sent = asked.select("key", "vector").distinct().select(
         F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"), F.lit(True).alias("query"), "key", "vector",
