@@ -97,7 +97,7 @@ class Block:
         self.doc = np.array([i for i, _, _ in parts], np.int64)[part]
         self.start = self.at - first[part] + np.array([a for _, a, _ in parts])[part]
         self.trigger = least[self.at].astype(np.uint32)
-        self.content = self.hashes(self.at, size - 1 + self.n)
+        self.content = self.hashes(self.at, size - 1 + self.n) >> np.uint64(16)
 
     def hashes(self, at: np.ndarray, length) -> np.ndarray:
         """Hash of the ``length`` bytes from each position."""
@@ -108,6 +108,16 @@ class Block:
         return self.hashes(ranges(self.at[phrases], self.n[phrases]), self.parser.length)
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """48-bit hashes as rows of 6 bytes; the trigger sent along makes up for the other bits."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def keyed(packed: np.ndarray, trigger: np.ndarray) -> np.ndarray:
+    """Keys from 6-byte hashes and the lower half of their triggers."""
+    return np.hstack([packed.reshape(-1, 6), trigger.astype("<u2").view(np.uint8).reshape(-1, 2)]).view("<u8").ravel()
+
+
 def ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for ``n`` numbers each, joined."""
     return np.repeat(start - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
@@ -163,7 +173,7 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 first = np.flatnonzero(~later)[once]
                 first.sort()
                 yield as_batch([
-                    *messages(PHRASES, part_of(b.trigger[first], parts), b.trigger[first], b.content[first], b.doc[first]),
+                    *messages(PHRASES, part_of(b.trigger[first], parts), b.trigger[first], short(b.content[first]), b.doc[first]),
                     *messages(REPEATED, part_of(b.doc[later], parts), b.doc[later], b.content[later])])
 
     def order_phrases(batches):
@@ -174,10 +184,12 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             if len(own := [tuple(r.values()) for r in rows if r["kind"] != PHRASES]):
                 yield as_batch(own)
         if held:
-            trigger, content, doc = unpacked(held, a=np.uint32, b=np.uint64, c=np.int64)
-            later = later_copies(content, doc)
-            pairs = np.unique(np.rec.fromarrays([trigger, content]))["f0"]
-            shared = ~later & np.isin(trigger, pairs[1:][pairs[1:] == pairs[:-1]])
+            trigger, packed, doc = unpacked(held, a=np.uint32, b=np.uint8, c=np.int64)
+            key = keyed(packed, trigger)
+            content, later = key & np.uint64((1 << 48) - 1), later_copies(key, doc)
+            of = trigger[np.unique(key, return_index=True)[1]]  # the trigger of each distinct phrase
+            triggers, phrases_of_each = np.unique(of, return_counts=True)
+            shared = ~later & np.isin(trigger, triggers[phrases_of_each > 1])
             for kind, chosen in ((REPEATED, later), (SHARED, shared)):
                 yield as_batch(list(messages(kind, part_of(doc[chosen], parts), doc[chosen], content[chosen])))
 
@@ -189,8 +201,9 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             if len(own := [tuple(r.values()) for r in rows if r["kind"] != STRINGS]):
                 yield as_batch(own)
         if held:
-            strings, doc, start, n = unpacked(held, a=np.uint64, b=np.int64, c=np.int64, d=np.int64)
-            later = later_copies(strings, np.repeat(doc, n))
+            packed, doc, start, sizes = unpacked(held, a=np.uint8, b=np.int64, c=np.int64, d=np.uint32)
+            n, trigger = sizes[::2].astype(np.int64), sizes[1::2]
+            later = later_copies(keyed(packed, np.repeat(trigger, n)), np.repeat(doc, n))
             doc, at = np.repeat(doc, n)[later], ranges(start, n)[later]
             new = np.ones(len(at), bool)
             new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
@@ -215,8 +228,9 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 to = part_of(b.trigger[open_], parts)
                 for part in np.unique(to):
                     mine = to == part
-                    rows.append((int(part), STRINGS, strings[np.repeat(mine, n)].tobytes(), b.doc[open_][mine].tobytes(),
-                                 b.start[open_][mine].astype(np.int64).tobytes(), n[mine].astype(np.int64).tobytes()))
+                    sizes = np.column_stack([n, b.trigger[open_]])[mine].astype(np.uint32)
+                    rows.append((int(part), STRINGS, short(strings[np.repeat(mine, n)]).tobytes(), b.doc[open_][mine].tobytes(),
+                                 b.start[open_][mine].astype(np.int64).tobytes(), sizes.tobytes()))
                 yield as_batch(rows)
 
     def sent(messages_: DataFrame) -> DataFrame:
