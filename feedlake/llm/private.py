@@ -41,7 +41,7 @@ AT = re.compile("(?i)" + _BRACKETED.format("at|@", "at"))
 #: "name at host dot com": a plain "at" counts only before a host whose dots are disguised too.
 SPOKEN_AT = re.compile(rf"(?i)(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]++(?:{_DOT_WORD}[A-Za-z0-9-]++)++(?!\s*@))")
 DOT = re.compile("(?i)" + _BRACKETED.format(r"dot|\.", "dot") + r"|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])")
-SPACED_AT = re.compile(r"(?<=[A-Za-z0-9]) ?@ ?(?=[A-Za-z0-9])")
+SPACED_AT = re.compile(r"(?<=[A-Za-z0-9]) @ (?=[A-Za-z0-9])")
 
 Rewritten = tuple[str, list[int], list[int]]
 
@@ -117,7 +117,7 @@ def plain_character(m: re.Match) -> str:
 #: Characters worth a look: letters of other scripts' look-alikes, wide and styled forms, digits of any script, invisible signs.
 UNUSUAL = re.compile("[" + "".join(map(chr, LOOKALIKES)).replace("-", "") + INVISIBLE
                      + "²³¹٠-٩۰-۹०-९⁰-₉①-⑨＀-￯\U0001d400-\U0001d7ff]")
-DISGUISED = re.compile(rf"(?i)\bdot\b|_dot_|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\w @|@ \w|\b{_DIGIT}[ ,.-]+{_DIGIT}[ ,.-]+{_DIGIT}\b")
+DISGUISED = re.compile(rf"(?i)\bdot\b|_dot_|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\w @ \w|\b{_DIGIT}[ ,.-]+{_DIGIT}[ ,.-]+{_DIGIT}\b")
 
 
 def disguised(text: str) -> Iterator[tuple[str, int, int]]:

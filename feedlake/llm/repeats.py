@@ -286,7 +286,9 @@ class Facts:
         return self.held[kind]
 
 
-CUT = T.StructType.fromDDL("doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+REMOVED = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+CUT = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()), T.StructField("removed", REMOVED),
+                    T.StructField("kept", T.BinaryType())])
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -332,8 +334,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", doc_id
 
     cut_docs = with_documents(repeated_spans(known, length, parts), known, parts).mapInArrow(cut, CUT)
     whole = docs.where("doc_id is null").select("doc_id", F.octet_length("text").cast("long"),
-                                                F.lit(None).cast(CUT["removed"].dataType), F.encode("text", "UTF-8"))
-    return cut_docs.union(whole).withColumn("removed", F.coalesce("removed", F.array().cast(CUT["removed"].dataType)))
+                                                F.lit(None).cast(REMOVED), F.encode("text", "UTF-8"))
+    return cut_docs.union(whole).withColumn("removed", F.coalesce("removed", F.array().cast(REMOVED)))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
