@@ -12,6 +12,8 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from feedlake.llm.batches import field, read_table, with_text_columns
 
 BOUNDARY = re.compile(r"(?<=\S)(?= )")
 SPACE_BEFORE_SPACE = re.compile(r"\s ")
-HELD_PARTS = 400_000
+#: Inside a part: before a line end, and between a word and a full stop or comma that ends it.
+INNER_BOUNDARY = re.compile(r"(?<=\S)(?=\n)|(?<=[^\W\d_])(?=[.,](?:\s|\Z))")
+HELD_PARTS = 800_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,7 +42,10 @@ def pre_tokens(text: str) -> list[str]:
 
 
 class Encoded:
-    """What ``keep`` makes of the ids of each pre-token, encoded once while it is held."""
+    """What ``keep`` makes of the ids of each pre-token, encoded once while it is held.
+
+    Results of ``keep`` for neighbouring texts must add up to that of the whole.
+    """
 
     def __init__(self, tokenizer_json: str, keep: Callable):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -52,10 +59,15 @@ class Encoded:
         """The held results, which afterwards cover ``parts``."""
         if len(self.held) > HELD_PARTS:
             self.held.clear()
-        new = [p for p in parts if p not in self.held]
-        encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.held.update(zip(new, (self.keep(e.ids) for e in encodings)))
-        return self.held
+        held = self.held
+        new = {p: INNER_BOUNDARY.split(p) for p in parts if p not in held}
+        unknown = list({x for cut in new.values() for x in cut if x not in held})
+        encodings = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+        held.update(zip(unknown, (self.keep(e.ids) for e in encodings)))
+        for part, (first, *rest) in new.items():
+            if rest:
+                held[part] = reduce(add, (held[x] for x in rest), held[first])
+        return held
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
