@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity
     width = 4 * capacity
 
     def make():
-        encoded = Encoded(shared.value, lambda ids: array.array("I", ids).tobytes())
+        encoded = Encoded(shared.value, lambda ids: array.array("I", ids).tobytes(), "ids")
         end = array.array("I", [end_id]).tobytes()
 
         def compute(texts, batch):

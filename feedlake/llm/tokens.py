@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 from operator import add
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,13 @@ BOUNDARY = re.compile(r"(?<=\S)(?= )")
 SPACE_BEFORE_SPACE = re.compile(r"\s ")
 #: Inside a part: before a line end, and between a word and a full stop or comma that ends it.
 INNER_BOUNDARY = re.compile(r"(?<=\S)(?=\n)|(?<=[^\W\d_])(?=[.,](?:\s|\Z))")
-HELD_PARTS = 800_000
+HELD_PARTS = 1_500_000
+
+
+def worker_memory(key: object) -> dict:
+    """A dictionary that lives as long as the Python worker, which Spark reuses for later tasks."""
+    kept = sys.modules.setdefault("_feedlake_worker_memory", ModuleType("_feedlake_worker_memory")).__dict__
+    return kept.setdefault(key, {})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,23 +55,33 @@ class Encoded:
     Results of ``keep`` for neighbouring texts must add up to that of the whole.
     """
 
-    def __init__(self, tokenizer_json: str, keep: Callable):
+    def __init__(self, tokenizer_json: str, keep: Callable, name: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.keep, self.held = Tokenizer.from_str(tokenizer_json), keep, {}
+        self.tokenizer, self.keep = Tokenizer.from_str(tokenizer_json), keep
+        self.held = worker_memory(f"{name} {hash(tokenizer_json)}")
+        self.model = self.tokenizer.model
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        #: Whether case and white space don't matter, so that a plain word can go straight to the model.
+        self.plain = ids(" Word wORD") == 2 * ids("word") == 2 * [t.id for t in self.model.tokenize("word")]
 
     def learn(self, parts: set[str]) -> dict:
         """The held results, which afterwards cover ``parts``."""
         if len(self.held) > HELD_PARTS:
             self.held.clear()
-        held = self.held
-        new = {p: INNER_BOUNDARY.split(p) for p in parts if p not in held}
-        unknown = list({x for cut in new.values() for x in cut if x not in held})
+        held, keep, tokenize = self.held, self.keep, self.model.tokenize
+        new = {p: (p,) if p[1:].isalpha() else INNER_BOUNDARY.split(p) for p in parts if p not in held}
+        unknown = {x for cut in new.values() for x in cut if x not in held}
+        if self.plain:
+            words = [x for x in unknown if x.isascii() and x[1:].isalpha() and (x[0] == " " or x[0].isalpha())]
+            held.update((x, keep([t.id for t in tokenize(x.lstrip().lower())])) for x in words)
+            unknown.difference_update(words)
+        unknown = list(unknown)
         encodings = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        held.update(zip(unknown, (self.keep(e.ids) for e in encodings)))
+        held.update(zip(unknown, (keep(e.ids) for e in encodings)))
         for part, (first, *rest) in new.items():
             if rest:
                 held[part] = reduce(add, (held[x] for x in rest), held[first])
@@ -81,7 +99,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def make():
-        encoded = Encoded(shared.value, len)
+        encoded = Encoded(shared.value, len, "counts")
 
         def compute(texts, batch):
             frequencies = [Counter(pre_tokens(t.decode())) for t in texts]
