@@ -45,10 +45,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity
 
         def compute(texts, batch):
             parts = [pre_tokens(t.decode()) for t in texts]
-            held = encoded.learn({p for doc in parts for p in doc})
+            held = encoded.learn(set().union(*parts))
             out = []
             for doc in parts:
-                ids = b"".join([held[p] for p in doc]) + end
+                ids = b"".join(map(held.__getitem__, doc)) + end
                 out.append([{"piece": k, "start": at // 4, "length": min(width, len(ids) - at) // 4,
                              "ids_crc32": zlib.crc32(ids[at:at + width])} for k, at in enumerate(range(0, len(ids), width))])
             return ([None] * len(texts), out)
