@@ -15,7 +15,7 @@ def statement_fingerprint(statement: Column) -> Column:
     """
     s = F.regexp_replace(statement, r"(?s)/\*.*?\*/", "")
     s = F.regexp_replace(s, r"--[^\n]*", "")
-    s = F.regexp_replace(s, r"'(?:[^']|'')*'", "?")
+    s = F.regexp_replace(s, r"'(?:[^']|'')*+'", "?")
     s = F.regexp_replace(s, r"(?<![\p{L}0-9_])[0-9]+(?:\.[0-9]+)?", "?")
     s = F.lower(s)
     s = F.trim(F.regexp_replace(s, r"(?U)\s+", " "))

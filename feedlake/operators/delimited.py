@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:
@@ -41,7 +41,7 @@ def space_line(line: Column) -> Column:
 
 def field_count(line: Column, seps: str = ",\t") -> Column:
     """Number of fields split at any of ``seps`` outside double-quoted sections."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "x")
+    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*+"', "x")
     return F.size(F.split(unquoted, f"[{seps}]", -1))
 
 

@@ -25,7 +25,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All feeds carry UTC instants and every report groups by UTC day or hour."""
+    """All feeds carry UTC instants and every report groups by UTC day or hour.
+
+    JSON objects that repeat a key are read as well, with the key's last value.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

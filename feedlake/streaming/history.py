@@ -57,7 +57,7 @@ def ingest_history_stream(spark: SparkSession, source: str, warehouse: str, data
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stage = f"{warehouse}/_stream_stage/batch={batch_id}"
         K.write_parquet(batch, stage, mode="overwrite", partition_by=["route"])
-        landed = batch.sparkSession.read.parquet(stage)
+        landed = batch.sparkSession.read.schema(batch.schema).parquet(stage)
         for qtype, table in S.HISTORY_TABLES.items():
             rows = R.select_history_table(landed, qtype)
             K.write_parquet(rows, f"{warehouse}/{table}/batch={batch_id}", mode="overwrite")
