@@ -55,8 +55,8 @@ def staged_columns(rec: Column) -> list[Column]:
     return [route.alias("route"), *cols, J.get(rec, "$.rowsProduced", "string").alias("rowsProducedText")]
 
 
-def select_history_table(staged: DataFrame, qtype: str) -> DataFrame:
-    """Rows of one history table, in its schema, from staged superset rows."""
+def select_history_table(staged: DataFrame, qtype: str, keep: list[str] | None = None) -> DataFrame:
+    """Rows of one history table, in its schema, from staged superset rows; ``keep`` adds staged columns."""
     schema = S.history_schema(qtype)
     names = S.ATTRIBUTES_BY_TYPE[qtype]
     attrs = F.when(
@@ -69,7 +69,7 @@ def select_history_table(staged: DataFrame, qtype: str) -> DataFrame:
             cols.append(F.col("rowsProducedText").alias("rowsProduced"))
         else:
             cols.append(F.col(field.name))
-    return staged.where(F.col("route") == qtype).select(*cols)
+    return staged.where(F.col("route") == qtype).select(*cols, *(keep or []))
 
 
 # Columns of the flat, typed record used by the history reports.

@@ -25,14 +25,14 @@ RESULTS = ["clean", "infected", "suspicious", "error", "timeout"]
 def parse_scan_lines(lines: DataFrame) -> DataFrame:
     """Comma- or tab-delimited lines as six string columns; blank lines give no row."""
     line = D.strip_cr(F.col("line"))
-    kept = spread_for_parsing(lines).select("log_file", "line_no", line.alias("_l")).where(~D.is_blank(F.col("_l")))
+    kept = spread_for_parsing(lines, "log_file", "line_no").select("log_file", "line_no", line.alias("_l")).where(~D.is_blank(F.col("_l")))
     parsed = kept.select("log_file", "line_no", D.delimited_fields(D.comma_tab_line(F.col("_l")), S.SCAN_LOG_FIELDS, "\t").alias("f"))
     return parsed.select("log_file", "line_no", *[F.col(f"f.{n}").alias(n) for n in S.SCAN_LOG_FIELDS])
 
 
 def parse_space_lines(lines: DataFrame) -> DataFrame:
     """Lines as white-space-delimited fields, where empty fields vanish."""
-    kept = spread_for_parsing(lines).select("log_file", "line_no", D.space_line(F.col("line")).alias("_l")).where(F.col("_l") != "")
+    kept = spread_for_parsing(lines, "log_file", "line_no").select("log_file", "line_no", D.space_line(F.col("line")).alias("_l")).where(F.col("_l") != "")
     parsed = kept.select("log_file", "line_no", D.delimited_fields(F.col("_l"), S.SCAN_LOG_FIELDS, " ").alias("f"))
     return parsed.select("log_file", "line_no", *[F.col(f"f.{n}").alias(n) for n in S.SCAN_LOG_FIELDS])
 
@@ -82,7 +82,7 @@ def scan_log_space_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_problems(lines: DataFrame) -> DataFrame:
     """Every line with ``reason``, the first check it fails, null when it is clean."""
     line = D.strip_cr(F.col("line"))
-    base = spread_for_parsing(lines).select("log_file", "line_no", line.alias("line"))
+    base = spread_for_parsing(lines, "log_file", "line_no").select("log_file", "line_no", line.alias("line"))
     f = D.delimited_fields(D.comma_tab_line(F.col("line")), S.SCAN_LOG_FIELDS, "\t")
     base = base.withColumn("f", f).withColumn("n", D.field_count(F.col("line")))
     ts = F.col("f.timestamp")

@@ -10,8 +10,6 @@ from feedlake.sqltext import quote, sql_string
 COMPRESSION = "zstd"
 
 
-
-
 def table_ident(database: str | None, table: str) -> str:
     return f"{quote(database)}.{quote(table)}" if database else quote(table)
 
@@ -35,31 +33,71 @@ def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType.simpleString()) for f in a.fields] == [(f.name, f.dataType.simpleString()) for f in b.fields]
 
 
+def partition_columns(spark: SparkSession, ident: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(ident) if c.isPartition]
+
+
 def publish_table(spark: SparkSession, database: str | None, table: str, path: str,
                   schema: T.StructType, partition_by: list[str] | None = None) -> str:
     """Make the Parquet folder ``path`` queryable as ``database.table``.
 
     Creates the external table if absent, re-registers it when its columns
     changed (dropping an external table keeps its files), then refreshes it so
-    that newly written files are visible.  Returns the table identifier.
+    that newly written files are visible.  A table keeps its partitioning:
+    registering it with another one would hide its rows, so that raises
+    ``ValueError``.  Returns the table identifier.
     """
     ident = table_ident(database, table)
     exists = spark.catalog.tableExists(f"{database}.{table}" if database else table)
+    if exists and partition_columns(spark, ident) != (partition_by or []):
+        raise ValueError(f"{ident} is partitioned by {partition_columns(spark, ident)}, not by {partition_by or []}")
     if exists and not _same_columns(spark.table(ident).schema, schema):
         spark.sql(f"DROP TABLE {ident}")
         exists = False
     if not exists:
         parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} ({_ddl(schema)}) USING parquet{parts} LOCATION {sql_string(path)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} ({_ddl(schema)}) USING parquet OPTIONS (compression '{COMPRESSION}'){parts} LOCATION {sql_string(path)}")
     if partition_by:
         spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {ident}")
     return ident
 
 
+def create_partitioned_table(spark: SparkSession, database: str | None, table: str, path: str,
+                             schema: T.StructType, partition_by: list[str]) -> str:
+    """Publish a partitioned table whose folder may not exist yet, so that rows can be inserted into it."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+    return publish_table(spark, database, table, path, schema, partition_by)
+
+
+def replace_partition(spark: SparkSession, database: str | None, table: str, path: str, column: str, value: str,
+                      rows: DataFrame, new_dir: str) -> None:
+    """Replace one partition so that readers always find all its old rows or all its new ones.
+
+    The new rows are written to ``new_dir`` and the partition is switched to
+    them.  Only then is its folder under ``path`` rewritten and switched back,
+    so the folders alone still describe the table.  A run stopped at any point
+    leaves a whole partition, and the next run completes the change.
+    """
+    ident, home = table_ident(database, table), f"{path}/{column}={value}"
+    part = f"PARTITION ({quote(column)} = {sql_string(value)})"
+    write_parquet(rows, new_dir, mode="overwrite")
+    spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS {part} LOCATION {sql_string(new_dir)}")
+    spark.sql(f"ALTER TABLE {ident} {part} SET LOCATION {sql_string(new_dir)}")
+    spark.sql(f"REFRESH TABLE {ident}")
+    write_parquet(spark.read.schema(rows.schema).parquet(new_dir), home, mode="overwrite")
+    spark.sql(f"ALTER TABLE {ident} {part} SET LOCATION {sql_string(home)}")
+    spark.sql(f"REFRESH TABLE {ident}")
+    remove_own_dir(spark, new_dir)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (its staging area)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     fs.delete(hpath, True)

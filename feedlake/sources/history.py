@@ -24,7 +24,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     holding a ``queries`` array.
     """
     doc = J.parse(F.col("body"))
-    out = spread_for_parsing(responses).select(*RESPONSE_KEYS, doc.alias("doc"))
+    out = spread_for_parsing(responses, "response_id").select(*RESPONSE_KEYS, doc.alias("doc"))
     usable = (F.col("http_status") == 200) & J.is_object(F.col("doc"))
     return out.withColumn("queries", F.when(usable, J.array_elements(F.col("doc"), "$.queries")))
 
@@ -49,7 +49,7 @@ def parse_dump_lines(dumps: DataFrame) -> DataFrame:
     other line (blank, malformed, scalar) gives null.
     """
     doc = J.parse(F.col("line"))
-    out = spread_for_parsing(dumps).select("dump_file", "line_no", "line", doc.alias("doc"))
+    out = spread_for_parsing(dumps, "dump_file", "line_no").select("dump_file", "line_no", "line", doc.alias("doc"))
     elements = (
         F.when(J.is_object(F.col("doc")), F.array(F.col("doc")))
         .otherwise(J.array_elements(F.col("doc")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+PARSE_PARTITIONS = "feedlake.parsePartitions"
 
 FEEDS = (
     "history_responses",
@@ -21,19 +22,16 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy parsing, when the scan gives fewer tasks.
+def spread_for_parsing(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over more tasks before CPU-heavy parsing, when the session asks for it.
 
-    A feed stored in a few large row groups is read by few tasks; parsing
-    its bodies there would leave most cores idle.  Rows are then hashed on
-    their position, which also keeps filters on parsed fields above the
-    shuffle (so parsing is not repeated below it), while filters placed
-    before this call still reach the scan.  Streams and feeds already read
-    by many tasks pass through unchanged.
+    A feed stored in a few large row groups is read by few tasks, and parsing
+    there leaves most cores idle.  Setting ``feedlake.parsePartitions`` to a
+    number hashes the rows on their ``keys`` into that many partitions first.
+    Unset, each row is parsed by the task that reads it, without a shuffle:
+    the right choice for large feeds, which have many row groups.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if df.isStreaming or not partitions:
         return df
-    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
+    return df.repartition(int(partitions), *keys)
