@@ -44,7 +44,8 @@ def json_type(value: Column) -> Column:
         .when(schema == "BOOLEAN", F.lit("boolean"))
         .when(schema == "VOID", F.lit("null"))
         .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(schema.startswith("DECIMAL"), F.when(schema.endswith(",0)"), F.lit("integer")).otherwise(F.lit("number")))
+        # Integers up to 18 digits are BIGINT, so a shorter decimal was written with a fraction, as in 5.0.
+        .when(schema.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit("integer"))
         .otherwise(F.lit("number"))
     )
 

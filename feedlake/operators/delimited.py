@@ -40,8 +40,8 @@ def space_line(line: Column) -> Column:
 
 
 def field_count(line: Column, seps: str = ",\t") -> Column:
-    """Number of fields split at any of ``seps`` outside double-quoted sections."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*+"', "x")
+    """Number of fields split at any of ``seps``; a field that starts with a double quote may hold them."""
+    unquoted = F.regexp_replace(line, rf'(^|[{seps}])"(?:[^"]|"")*+"', "$1x")
     return F.size(F.split(unquoted, f"[{seps}]", -1))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.sums import total
 from feedlake.functions.text import statement_fingerprint
 from feedlake.operators.concurrency import daily_peak_concurrency
 from feedlake.operators.ranking import top_k_per_group
@@ -36,15 +37,11 @@ def _digits(col: str):
     return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
 
 
-def _sum0(c):
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-
-
 def daily_query_volume(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Queries per UTC day, type and state with total run time and distinct users."""
     s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
     return s.groupBy(_day(), "query_type", "query_state").agg(
-        F.count("*").alias("n"), F.sum("duration_ms").cast("bigint").alias("total_duration_ms"),
+        F.count("*").alias("n"), F.try_sum("duration_ms").cast("bigint").alias("total_duration_ms"),
         F.countDistinct("user").alias("n_users"),
     )
 
@@ -54,7 +51,7 @@ def user_daily_usage(spark: SparkSession, data_dir: str, state: DataFrame | None
     s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
     return s.groupBy("user", _day()).agg(
         F.count("*").alias("n_queries"), F.count_if(F.col("query_state") == "EXCEPTION").alias("n_failed"),
-        _sum0("duration_ms").alias("total_duration_ms"), _sum0("rows_produced").alias("total_rows"),
+        total("duration_ms").alias("total_duration_ms"), total("rows_produced").alias("total_rows"),
     )
 
 
@@ -80,7 +77,7 @@ def coordinator_hourly_load(spark: SparkSession, data_dir: str, state: DataFrame
     """Queries started and time spent per coordinator and UTC hour."""
     s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
     return s.groupBy("coordinator_host", F.date_trunc("hour", "start_time").alias("hour")).agg(
-        F.count("*").alias("n_started"), _sum0("duration_ms").alias("total_duration_ms"),
+        F.count("*").alias("n_started"), total("duration_ms").alias("total_duration_ms"),
         F.count_if(F.col("end_time").isNull()).alias("n_running_at_end"),
     )
 
@@ -123,7 +120,7 @@ def new_users_daily(spark: SparkSession, data_dir: str, state: DataFrame | None
     new = F.col("day") == F.col("first_day")
     return ud.groupBy("day").agg(
         F.count("*").alias("n_active"), F.count_if(new).alias("n_new"),
-        _sum0(F.when(new, F.col("n"))).alias("n_queries_new"),
+        total(F.when(new, F.col("n"))).alias("n_queries_new"),
     )
 
 
@@ -135,7 +132,7 @@ def oom_and_spill_by_pool(spark: SparkSession, data_dir: str, state: DataFrame |
         F.count("*").alias("n"),
         F.count_if(F.lower(F.trim(F.col("attrs.oom"))) == "true").alias("n_oom"),
         F.count_if(spilled > 0).alias("n_spilled"),
-        _sum0(F.when(spilled > 0, spilled)).alias("spilled_bytes"),
+        total(F.when(spilled > 0, spilled)).alias("spilled_bytes"),
     )
 
 
@@ -155,10 +152,10 @@ def hdfs_locality_by_database(spark: SparkSession, data_dir: str, state: DataFra
     s = _state(spark, data_dir, state)
     read = _digits("hdfs_bytes_read")
     out = s.groupBy("database").agg(
-        F.count(read).alias("n_queries"), _sum0(read).alias("bytes_read"),
-        _sum0(_digits("hdfs_bytes_read_local")).alias("bytes_local"),
-        _sum0(_digits("hdfs_bytes_read_remote")).alias("bytes_remote"),
-        _sum0(_digits("hdfs_bytes_read_from_cache")).alias("bytes_cache"),
+        F.count(read).alias("n_queries"), total(read).alias("bytes_read"),
+        total(_digits("hdfs_bytes_read_local")).alias("bytes_local"),
+        total(_digits("hdfs_bytes_read_remote")).alias("bytes_remote"),
+        total(_digits("hdfs_bytes_read_from_cache")).alias("bytes_cache"),
     )
     return out.withColumn("local_share", F.when(F.col("bytes_read") != 0, F.col("bytes_local") / F.col("bytes_read")))
 
@@ -172,7 +169,7 @@ def statement_fingerprints(spark: SparkSession, data_dir: str, state: DataFrame
     """Queries grouped by statement shape, literals masked."""
     return fingerprinted(spark, data_dir, state).groupBy("fingerprint").agg(
         F.count("*").alias("n_queries"), F.countDistinct("user").alias("n_users"),
-        _sum0("duration_ms").alias("total_duration_ms"), F.min("query_id").alias("example_query_id"),
+        total("duration_ms").alias("total_duration_ms"), F.min("query_id").alias("example_query_id"),
     )
 
 
@@ -180,7 +177,7 @@ def database_usage_rollup(spark: SparkSession, data_dir: str, state: DataFrame |
     """Queries per database and type, with per-database subtotals and a grand total."""
     s = _state(spark, data_dir, state)
     out = s.rollup("database", "query_type").agg(
-        F.grouping_id().alias("_g"), F.count("*").alias("n"), _sum0("duration_ms").alias("total_duration_ms"))
+        F.grouping_id().alias("_g"), F.count("*").alias("n"), total("duration_ms").alias("total_duration_ms"))
     level = F.when(F.col("_g") == 0, "database_type").when(F.col("_g") == 1, "database").otherwise("all")
     return out.select(level.alias("level"), "database", "query_type", "n", "total_duration_ms")
 
@@ -212,8 +209,8 @@ def dml_rows_inserted_daily(spark: SparkSession, data_dir: str, state: DataFrame
     s = _state(spark, data_dir, state).where((F.col("query_type") == "DML") & F.col("start_time").isNotNull())
     return s.groupBy("database", _day()).agg(
         F.count("*").alias("n"), F.count_if(F.col("query_state") == "EXCEPTION").alias("n_failed"),
-        _sum0(_digits("rows_inserted")).alias("rows_inserted"),
-        _sum0(_digits("hdfs_bytes_written")).alias("bytes_written"),
+        total(_digits("rows_inserted")).alias("rows_inserted"),
+        total(_digits("hdfs_bytes_written")).alias("bytes_written"),
     )
 
 

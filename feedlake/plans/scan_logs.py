@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas as S
+from feedlake.functions.sums import total
 from feedlake.functions.times import SCAN_TIME_PATTERN, scan_time
 from feedlake.operators import delimited as D
 from feedlake.session import fresh_database, fresh_dir, use_utc
@@ -153,29 +154,22 @@ def file_type_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.when(F.col("file_size").rlike("^[0-9]+$"), F.col("file_size").try_cast("bigint"))
     return s.groupBy("file_type").agg(
         F.count("*").alias("n"), F.count(size).alias("n_sized"),
-        F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
+        total(size).alias("total_bytes"),
         F.avg(size).alias("avg_bytes"), F.max(size).alias("max_bytes"))
 
 
 def scanner_daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scanner and log date: lines, parsed records, infections and late records."""
     use_utc(spark)
-    lines = read_feed(spark, data_dir, "scan_logs")
-    parsed = parse_scan_lines(lines).withColumn("scan_time", scan_time(F.col("timestamp")))
-    keys = ["scanner", "log_date"]
-
-    def keyed(df):
-        return df.withColumn("scanner", scanner_of(F.col("log_file"))).withColumn("log_date", log_date_of(F.col("log_file")))
-
-    n_lines = keyed(lines).groupBy(*keys).agg(F.count("*").alias("n_lines"))
-    recs = keyed(parsed).groupBy(*keys).agg(
-        F.count("*").alias("n_records"), F.count_if(F.col("scan_result") == "infected").alias("n_infected"),
-        F.count_if(F.to_date("scan_time") < F.col("log_date")).alias("n_late"))
-    recs = recs.withColumnRenamed("scanner", "_s").withColumnRenamed("log_date", "_d")
-    same = F.col("scanner").eqNullSafe(F.col("_s")) & F.col("log_date").eqNullSafe(F.col("_d"))
-    out = n_lines.join(recs, same, "left")
-    return out.select("scanner", "log_date", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ["n_records", "n_infected", "n_late"]])
+    lines = spread_for_parsing(read_feed(spark, data_dir, "scan_logs"), "log_file", "line_no")
+    line = D.strip_cr(F.col("line"))
+    parsed = lines.select(
+        scanner_of(F.col("log_file")).alias("scanner"), log_date_of(F.col("log_file")).alias("log_date"),
+        (~D.is_blank(line)).alias("is_record"), D.delimited_fields(D.comma_tab_line(line), S.SCAN_LOG_FIELDS, "\t").alias("f"))
+    return parsed.groupBy("scanner", "log_date").agg(
+        F.count("*").alias("n_lines"), F.count_if("is_record").alias("n_records"),
+        F.count_if(F.col("is_record") & (F.col("f.scan_result") == "infected")).alias("n_infected"),
+        F.count_if(F.col("is_record") & (F.to_date(scan_time(F.col("f.timestamp"))) < F.col("log_date"))).alias("n_late"))
 
 
 def scan_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,16 +183,34 @@ def scan_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infection_after_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files first passed as clean and later found infected."""
-    s = scans(spark, data_dir).where(F.col("md5l").isNotNull() & F.col("scan_time").isNotNull())
-    s = s.where(F.col("scan_result").isin("clean", "infected")).select(
-        F.col("md5l").alias("md5"), "scan_result", "scan_time", scanner_of(F.col("log_file")).alias("scanner"))
-    first_inf = s.where(F.col("scan_result") == "infected").groupBy("md5").agg(F.min("scan_time").alias("first_infected"))
-    j = s.join(first_inf, "md5")
-    before = (F.col("scan_result") == "clean") & (F.col("scan_time") < F.col("first_infected"))
-    at_first = (F.col("scan_result") == "infected") & (F.col("scan_time") == F.col("first_infected"))
-    out = j.groupBy("md5").agg(
-        F.min(F.when(before, F.col("scan_time"))).alias("first_clean"), F.count_if(before).alias("n_clean_before"),
-        F.first("first_infected").alias("first_infected"), F.min(F.when(at_first, F.col("scanner"))).alias("scanner"))
+    return clean_before_infected(scans(spark, data_dir))
+
+
+def clean_before_infected(records: DataFrame) -> DataFrame:
+    """Per md5 with a clean scan before its first infected one: both times, the clean scans between, the scanner.
+
+    Scans are counted per second, then per day, then per file.  A hash that
+    fills a large share of the logs so reaches no task with more rows than a
+    day has seconds.  Records without md5 or scan time take no part.
+    """
+    s = records.where(F.col("md5l").isNotNull() & F.col("scan_time").isNotNull() & F.col("scan_result").isin("clean", "infected"))
+    infected = F.col("scan_result") == "infected"
+    seconds = s.groupBy(F.col("md5l").alias("md5"), "scan_time").agg(
+        F.count_if(~infected).alias("n_clean"), F.count_if(infected).alias("n_infected"),
+        F.min(F.when(infected, scanner_of(F.col("log_file")))).alias("scanner"))
+    at, day = F.col("scan_time"), F.to_date("scan_time").alias("day")
+    seconds = seconds.select("*", day).withColumn(
+        "first", F.min(F.when(F.col("n_infected") > 0, at)).over(Window.partitionBy("md5", "day")))
+    days = seconds.groupBy("md5", "day").agg(
+        F.min("first").alias("first"), F.min(F.when(at == F.col("first"), F.col("scanner"))).alias("scanner"),
+        F.min(F.when(F.col("n_clean") > 0, at)).alias("first_clean"), F.sum("n_clean").alias("n_clean"),
+        F.sum(F.when(at < F.col("first"), F.col("n_clean")).otherwise(0)).alias("n_before"))
+    days = days.withColumn("first_infected", F.min("first").over(Window.partitionBy("md5")))
+    that_day = F.to_date("first_infected")
+    before = F.when(F.col("day") < that_day, F.col("n_clean")).when(F.col("day") == that_day, F.col("n_before"))
+    out = days.where(F.col("first_infected").isNotNull()).groupBy("md5", "first_infected").agg(
+        F.min("first_clean").alias("first_clean"), F.sum(before).alias("n_clean_before"),
+        F.min(F.when(F.col("first") == F.col("first_infected"), F.col("scanner"))).alias("scanner"))
     return out.where(F.col("n_clean_before") > 0).select("md5", "first_clean", "n_clean_before", "first_infected", "scanner")
 
 
@@ -210,7 +222,8 @@ def scan_log_partitioned_export(spark: SparkSession, data_dir: str, warehouse: s
     rows = parse_scan_lines(read_feed(spark, data_dir, "scan_logs"))
     rows = rows.withColumn("scan_date", F.to_date(scan_time(F.col("timestamp"))))
     path = f"{warehouse}/scan_log_by_date"
-    K.write_parquet(rows, path, mode="overwrite", partition_by=["scan_date"], dynamic_overwrite=True)
+    # Rows of a date meet in few tasks, and a date too large for one is split, so each date gets few files.
+    K.write_parquet(rows.hint("rebalance", F.col("scan_date")), path, mode="overwrite", partition_by=["scan_date"], dynamic_overwrite=True)
     ident = K.publish_table(spark, database, "scan_log_by_date", path, rows.schema, partition_by=["scan_date"])
     return spark.table(ident).groupBy("scan_date").agg(F.count("*").alias("n_rows"))
 
