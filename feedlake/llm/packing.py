@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import field, land, read_table, with_text_columns
-from feedlake.llm.tokens import Encoded, pre_tokens, tokenizer_file
+from feedlake.llm.tokens import Encoded, tokenizer_file
 
 PIECE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity
         end = array.array("I", [end_id]).tobytes()
 
         def compute(texts, batch):
-            parts = [pre_tokens(t.decode()) for t in texts]
+            parts = [encoded.parts(t) for t in texts]
             held = encoded.learn(set().union(*parts))
             out = []
             for doc in parts:

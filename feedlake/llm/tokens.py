@@ -26,6 +26,10 @@ BOUNDARY = re.compile(r"(?<=\S)(?= )")
 SPACE_BEFORE_SPACE = re.compile(r"\s ")
 #: Inside a part: before a line end, and between a word and a full stop or comma that ends it.
 INNER_BOUNDARY = re.compile(r"(?<=\S)(?=\n)|(?<=[^\W\d_])(?=[.,](?:\s|\Z))")
+#: The same where white space only separates words: between a word and the marks or symbols after it.  Letters
+#: that normalizing may end in a combining mark, which would join what follows, are left out.
+PLAIN_INNER_BOUNDARY = re.compile(r'(?<=[^\W\d_])(?<![\u0130\u0590-\U0010ffff])(?=[.,:;!?#$%&*"])')
+LINE_BREAKS_AND_TABS = bytes.maketrans(b"\t\n\r", b"   ")
 HELD_PARTS = 1_500_000
 
 
@@ -66,15 +70,23 @@ class Encoded:
         self.tokenizer.no_padding()
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         #: Whether case and white space don't matter, so that a plain word can go straight to the model.
-        self.plain = ids(" Word wORD") == 2 * ids("word") == 2 * [t.id for t in self.model.tokenize("word")]
+        self.plain = (ids(" Word\twORD\r\nword") == 3 * ids("word") == 3 * [t.id for t in self.model.tokenize("word")]
+                      and ids('word.#"') == ids("word") + ids('.#"'))
+        self.inner_boundary = PLAIN_INNER_BOUNDARY if self.plain else INNER_BOUNDARY
+
+    def parts(self, text: bytes) -> list[str]:
+        """``text`` (UTF-8) in parts that encode independently of each other."""
+        return text.translate(LINE_BREAKS_AND_TABS).decode().split(" ") if self.plain else pre_tokens(text.decode())
 
     def learn(self, parts: set[str]) -> dict:
         """The held results, which afterwards cover ``parts``."""
         if len(self.held) > HELD_PARTS:
             self.held.clear()
         held, keep, tokenize = self.held, self.keep, self.model.tokenize
-        new = {p: (p,) if p[1:].isalpha() else INNER_BOUNDARY.split(p) for p in parts if p not in held}
-        unknown = {x for cut in new.values() for x in cut if x not in held}
+        unknown = parts.difference(held)
+        cut = {p: self.inner_boundary.split(p) for p in unknown if not p[1:].isalpha()}
+        unknown.difference_update(cut)
+        unknown.update(x for pieces in cut.values() for x in pieces if x not in held)
         if self.plain:
             words = [x for x in unknown if x.isascii() and x[1:].isalpha() and (x[0] == " " or x[0].isalpha())]
             held.update((x, keep([t.id for t in tokenize(x.lstrip().lower())])) for x in words)
@@ -82,9 +94,9 @@ class Encoded:
         unknown = list(unknown)
         encodings = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
         held.update(zip(unknown, (keep(e.ids) for e in encodings)))
-        for part, (first, *rest) in new.items():
-            if rest:
-                held[part] = reduce(add, (held[x] for x in rest), held[first])
+        for part, pieces in cut.items():
+            if len(pieces) > 1:
+                held[part] = reduce(add, map(held.__getitem__, pieces))
         return held
 
 

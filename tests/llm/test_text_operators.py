@@ -75,6 +75,24 @@ def test_token_counts_equal_the_library(documents, prose):
     assert got == {i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
 
 
+def test_parts_encode_like_whole_texts():
+    """Random mixes, made up for the test, of characters that normalizing joins, splits or drops."""
+    import random
+
+    from tokenizers import Tokenizer
+
+    some = random.Random(1)
+    characters = [*"aBsT'., #\"1_-!?:(\n\t", "é", "e\u0301", "\u0308", "²", "<|endoftext|>", "한", "\u0130", "\u0958", "ß", "ll", "\u200d"]
+    texts = ["".join(some.choices(characters, k=some.randint(0, 25))) for _ in range(5000)]
+    for name in ["word_bpe_49k.json", "byte_bpe_50k.json"]:
+        content = tokens.tokenizer_file(name)
+        library, encoded = Tokenizer.from_str(content), tokens.Encoded(content, list, f"test {name}")
+        parts = [encoded.parts(t.encode()) for t in texts]
+        held = encoded.learn(set().union(*parts))
+        for text, own in zip(texts, parts):
+            assert sum((held[x] for x in own), []) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once(documents, prose):
     from tokenizers import Tokenizer
 
