@@ -114,10 +114,13 @@ def plain_character(m: re.Match) -> str:
     return new if new.isascii() else c
 
 
-#: Characters worth a look: letters of other scripts' look-alikes, wide and styled forms, digits of any script, invisible signs.
-UNUSUAL = re.compile("[" + "".join(map(chr, LOOKALIKES)).replace("-", "") + INVISIBLE
-                     + "²³¹٠-٩۰-۹०-९⁰-₉①-⑨＀-￯\U0001d400-\U0001d7ff]")
-DISGUISED = re.compile(rf"(?i)\bdot\b|_dot_|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\w @ \w|\b{_DIGIT}[ ,.-]+{_DIGIT}[ ,.-]+{_DIGIT}\b")
+#: Digits of any script and other numbers, such as raised and circled ones.
+NUMBERS = "".join(c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c) in ("Nd", "No"))
+#: Everything that ``plain_character`` may rewrite.  Beyond the first 65,536 characters whole ranges stand in for
+#: the scattered digits, as each range slows the search; they leave out emoji.
+UNUSUAL = re.compile("[" + "".join(map(chr, LOOKALIKES)).replace("-", "") + INVISIBLE + NUMBERS
+                     + "\uff00-\uffef\U00010000-\U0001efff\U0001f100-\U0001f10a\U0001fbf0-\U0001fbf9]")
+DISGUISED = re.compile(rf"(?i)\bdot\b|_dot_|_at_|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\w @ \w|\b{_DIGIT}[ ,.-]+{_DIGIT}[ ,.-]+{_DIGIT}\b")
 
 
 def disguised(text: str) -> Iterator[tuple[str, int, int]]:

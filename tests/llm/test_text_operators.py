@@ -1,5 +1,7 @@
 """Each operator on small made-up rows against a plain computation."""
 
+import re
+import sys
 import zlib
 
 import numpy as np
@@ -136,6 +138,21 @@ def test_personal_data_plain_and_disguised(documents):
     assert got[8] == ([], [])
 
 
+@pytest.mark.parametrize("kind, text", [
+    ("email", "bob_at_example.com"), ("email", "bob@example_dot_com"), ("email", "bob @ example.com"), ("email", "bob [at] example.com"),
+    ("phone", "+๑ ๕๕๕ ๐๑๐ ๐๑๙๙"), ("phone", "+১ ৫৫৫ ০১০ ০১৯৯"), ("phone", "+①⑤⑤⑤⓪①⓪⓪①⑨⑨"), ("card", "௪௧௧௧ ௧௧௧௧ ௧௧௧௧ ௧௧௧௧"),
+    ("card", "𞥔𞥑𞥑𞥑 𞥑𞥑𞥑𞥑 𞥑𞥑𞥑𞥑 𞥑𞥑𞥑𞥑"), ("ip", "១០.០.០.១")])
+def test_each_disguise_is_found_alone(kind, text):
+    # Made-up identifiers; the card number is a public test number.
+    assert private.personal_spans(f"see {text}, ok")[1] == [(kind, 4, 4 + len(text))]
+
+
+def test_every_character_that_can_be_rewritten_is_looked_at():
+    characters = re.findall("(?s)[^\x00-\x7f]", "".join(map(chr, range(sys.maxunicode + 1))))
+    rewritten = {c for c in characters if private.plain_character(re.match("(?s).", c)) != c}
+    assert len(rewritten) > 1000 and all(map(private.UNUSUAL.match, rewritten))
+
+
 def test_email_search_equals_the_pattern():
     text = "a@b.c@d.e x.y@z a@@b.c %@q.r-.s .@. a@b.c.d@e.f"
     assert list(private.emails(text)) == [m.span() for m in private.EMAIL.finditer(text)]
