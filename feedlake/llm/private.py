@@ -139,9 +139,10 @@ def disguised(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def personal_spans(text: str) -> tuple[list[tuple], list[tuple]]:
-    """(plain, all): spans (kind, start, end) in code points; a disguised one must not overlap a plain one."""
+    """(plain, all): spans (kind, start, end) in code points; a disguised one counts unless a plain one of its kind covers it."""
     plain = list(identifiers(text))
-    added = [s for s in disguised(text) if not any(s[1] < end and start < s[2] for _, start, end in plain)]
+    covered = lambda s: any(kind == s[0] and start <= s[1] and s[2] <= end for kind, start, end in plain)
+    added = [s for s in set(disguised(text)).difference(plain) if not covered(s)]
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     return sorted(plain, key=order), sorted({*plain, *added}, key=order)
 

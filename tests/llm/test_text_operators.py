@@ -147,6 +147,16 @@ def test_each_disguise_is_found_alone(kind, text):
     assert private.personal_spans(f"see {text}, ok")[1] == [(kind, 4, 4 + len(text))]
 
 
+@pytest.mark.parametrize("text, plain, wider", [
+    ("john dot smith@example.com", "smith@example.com", "john dot smith@example.com"),
+    ("ann@mail.example dot com", "ann@mail.example", "ann@mail.example dot com"),
+    ("ann@example.com\u200b", "ann@example.com", "ann@example.com")])
+def test_partly_disguised_identifiers_are_marked_whole(text, plain, wider):
+    # Made-up addresses.
+    spans = [[text[start:end] for _, start, end in found] for found in private.personal_spans(text)]
+    assert spans[0] == [plain] and sorted(spans[1]) == sorted({plain, wider})
+
+
 def test_every_character_that_can_be_rewritten_is_looked_at():
     characters = re.findall("(?s)[^\x00-\x7f]", "".join(map(chr, range(sys.maxunicode + 1))))
     rewritten = {c for c in characters if private.plain_character(re.match("(?s).", c)) != c}
