@@ -12,7 +12,10 @@ in exactly one of them, and equal text is split alike wherever it stands.
 3. Each document is cut at the spans found.
 
 Messages between the steps pack many entries into one row, addressed to a
-dictionary part or to a part of the documents.
+dictionary part or to a part of the documents.  Entries of one trigger go to one
+part.  Only where a trigger has very many, as in a line that countless documents
+hold in different surroundings, each goes where its own hash says: equal ones
+still meet, but no part has to hold them all.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from feedlake.llm.batches import read_table, small_batches, text_slices
 BASE = 0x9E3779B97F4A7C15
 TRIGGER = 20  # bytes
 SEGMENT = 1 << 20
+CROWDED = 10_000  # phrases of one trigger, from which on they are spread
+SAMPLE = 0.01  # of the documents, to find such triggers
 MESSAGE = "to int, kind int, a binary, b binary, c binary, d binary"
 PHRASES, REPEATED, SHARED, STRINGS, SPANS, TEXT = range(6)
 
@@ -137,6 +142,11 @@ def part_of(values: np.ndarray, parts: int) -> np.ndarray:
     return (mixed(values.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
+def addresses(trigger: np.ndarray, own: np.ndarray, crowded: np.ndarray, parts: int) -> np.ndarray:
+    """The dictionary part of each entry: by its trigger, or by its ``own`` hash if the trigger is crowded."""
+    return part_of(np.where(found(trigger, crowded), own, trigger), parts)
+
+
 def messages(kind: int, to: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """One row for each address, with its entries of each column packed."""
     order = np.argsort(to, kind="stable")
@@ -161,8 +171,35 @@ def spans_of(doc: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) ->
     return messages(SPANS, part_of(doc, parts), doc.astype(np.int64), start.astype(np.int64), end.astype(np.int64))
 
 
+def runs_of(doc: np.ndarray, at: np.ndarray, length: int, parts: int) -> Iterator[tuple]:
+    """The spans of repeated strings; those of neighbours are joined."""
+    new = np.ones(len(at), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
+    last = np.append(new, True)[1:]
+    return spans_of(doc[new], at[new], at[last] + length, parts)
+
+
+def crowded_triggers(docs: DataFrame, length: int, phrases: int = CROWDED, share: float = SAMPLE) -> np.ndarray:
+    """Triggers that have about ``phrases`` phrases or more, in order.
+
+    They are estimated from a ``share`` of the documents, as they only decide
+    where the work is done, not what is found.
+    """
+
+    def count(batches):
+        parser = Parser(length)
+        for batch, texts in text_slices(batches, "text"):
+            for b in parser.blocks(batch.column(0).to_pylist(), texts):
+                trigger, n = np.unique(b.trigger, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(trigger.astype(np.int64)), pa.array(n)], ["trigger", "n"])
+
+    counts = docs.sample(share, seed=0).mapInArrow(count, "trigger long, n long").groupBy("trigger").agg(F.sum("n").alias("n"))
+    return np.array(sorted(r.trigger for r in counts.where(F.col("n") >= phrases * share).collect()), np.uint32)
+
+
 def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
     """Messages with the spans of every document that repeat a smaller one (``docs`` holds doc_id and text)."""
+    crowded = crowded_triggers(docs, length)
 
     def parse(batches):
         parser = Parser(length)
@@ -172,8 +209,9 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 once = np.unique(b.content[~later], return_index=True)[1]
                 first = np.flatnonzero(~later)[once]
                 first.sort()
+                to = addresses(b.trigger[first], b.content[first], crowded, parts)
                 yield as_batch([
-                    *messages(PHRASES, part_of(b.trigger[first], parts), b.trigger[first], short(b.content[first]), b.doc[first]),
+                    *messages(PHRASES, to, b.trigger[first], short(b.content[first]), b.doc[first]),
                     *messages(REPEATED, part_of(b.doc[later], parts), b.doc[later], b.content[later])])
 
     def order_phrases(batches):
@@ -189,7 +227,7 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             content, later = key & np.uint64((1 << 48) - 1), later_copies(key, doc)
             of = trigger[np.unique(key, return_index=True)[1]]  # the trigger of each distinct phrase
             triggers, phrases_of_each = np.unique(of, return_counts=True)
-            shared = ~later & np.isin(trigger, triggers[phrases_of_each > 1])
+            shared = ~later & (np.isin(trigger, triggers[phrases_of_each > 1]) | found(trigger, crowded))
             for kind, chosen in ((REPEATED, later), (SHARED, shared)):
                 yield as_batch(list(messages(kind, part_of(doc[chosen], parts), doc[chosen], content[chosen])))
 
@@ -204,12 +242,7 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             packed, doc, start, sizes = unpacked(held, a=np.uint8, b=np.int64, c=np.int64, d=np.uint32)
             n, trigger = sizes[::2].astype(np.int64), sizes[1::2]
             later = later_copies(keyed(packed, np.repeat(trigger, n)), np.repeat(doc, n))
-            doc, at = np.repeat(doc, n)[later], ranges(start, n)[later]
-            new = np.ones(len(at), bool)
-            new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
-            first = np.flatnonzero(new)
-            last = np.append(first[1:], len(at)) - 1
-            yield as_batch(list(spans_of(doc[first], at[first], at[last] + length, parts)))
+            yield as_batch(list(runs_of(np.repeat(doc, n)[later], ranges(start, n)[later], length, parts)))
 
     def find_strings(batches):
         parser, facts = Parser(length), Facts()
@@ -218,7 +251,9 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             for b in parser.blocks(ids, texts):
                 key = b.content ^ mixed(b.doc.astype(np.uint64))
                 again = found(key, repeated)
-                open_ = np.flatnonzero(found(key, shared) & ~again)
+                open_ = found(key, shared) & ~again
+                spread = open_ & found(b.trigger, crowded)
+                open_, spread = np.flatnonzero(open_ & ~spread), np.flatnonzero(spread)
                 n, strings = b.n[open_], b.strings(open_)
                 end = b.start + b.n
                 joins = np.zeros(len(again) + 1, bool)  # whether a phrase continues the repeat before it
@@ -231,7 +266,17 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                     sizes = np.column_stack([n, b.trigger[open_]])[mine].astype(np.uint32)
                     rows.append((int(part), STRINGS, short(strings[np.repeat(mine, n)]).tobytes(), b.doc[open_][mine].tobytes(),
                                  b.start[open_][mine].astype(np.int64).tobytes(), sizes.tobytes()))
-                yield as_batch(rows)
+                yield as_batch(rows + single_strings(b, spread))
+
+    def single_strings(b, phrases):
+        n, strings = b.n[phrases], b.strings(phrases)
+        doc, at, trigger = np.repeat(b.doc[phrases], n), ranges(b.start[phrases], n), np.repeat(b.trigger[phrases], n)
+        later = later_copies(strings, doc)  # settled here, so a common string costs one document's entries per block
+        first = ~later
+        sizes = np.column_stack([np.ones(first.sum(), np.uint32), trigger[first]])
+        to = addresses(trigger[first], strings[first], crowded, parts)
+        return [*runs_of(doc[later], at[later], length, parts),
+                *messages(STRINGS, to, short(strings[first]), doc[first], at[first].astype(np.int64), sizes)]
 
     def sent(messages_: DataFrame) -> DataFrame:
         return messages_.repartitionById(parts, "to")

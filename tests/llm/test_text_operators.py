@@ -168,7 +168,11 @@ def test_email_search_equals_the_pattern():
     assert list(private.emails(text)) == [m.span() for m in private.EMAIL.finditer(text)]
 
 
-def test_repeated_text(documents, prose):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_repeated_text(documents, prose, monkeypatch, crowded):
+    if crowded:  # every trigger counts as crowded, so all phrases and strings are spread
+        find = repeats.crowded_triggers
+        monkeypatch.setattr(repeats, "crowded_triggers", lambda docs, length: find(docs, length, phrases=1, share=1.0))
     passage = prose(1, 40)
     texts = [f"{prose(2, 30)} {passage} {prose(3, 30)}", f"{prose(4, 10)} {passage}", passage[:49], passage[5:55], "ab" * 400, "ab" * 30,
              prose(5, 300), prose(5, 300)[:700] + "!" + prose(5, 300)[700:], *ODD_TEXTS, None]
@@ -191,6 +195,18 @@ def test_repeated_text(documents, prose):
     assert got == sorted(expected)
 
 
+def test_strings_around_a_common_line_are_spread(documents, prose):
+    texts = [f"{prose(i, 12)}\nall rights reserved by the authors, of course\n{prose(1000 + i, 12)}" for i in range(300)]
+    crowded = repeats.crowded_triggers(documents(texts), 50, phrases=200, share=1.0)
+    block = next(repeats.Parser(50).blocks(range(300), [t.encode() for t in texts]))
+    common, n = np.unique(block.trigger, return_counts=True)
+    assert len(crowded) and crowded.tolist() == common[n >= 200].tolist()
+    own = block.trigger == crowded[0]
+    to = repeats.addresses(block.trigger, block.content, crowded, 10)
+    assert np.bincount(to[own], minlength=10).max() < 60
+    assert all(len(set(to[block.trigger == t])) == 1 for t in common[n < 200][:100])
+
+
 def test_empty_tables(spark, documents):
     none = documents([])
     bench = spark.createDataFrame([], "item_id long, text string")
