@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.batches import field, land, read_table, with_text_columns
+from feedlake.llm.batches import field, land, read_table, small_batches, text_slices, with_text_columns
+from feedlake.session import fresh_dir
 
 #: Letters, digits and every non-ASCII byte belong to words; A-Z are lowered, the rest separates.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -64,19 +66,34 @@ def item_windows(text: bytes, window: int) -> set[tuple]:
     return {tuple(words[i:i + window]) for i in range(max(1, len(words) - window + 1))}
 
 
-def pattern_blocks(items: DataFrame, item_id: str, text: str, window: int, block_bytes: int) -> Iterator[dict]:
-    """The items' windows with the ids that hold them, in blocks of bounded size."""
-    block: dict[tuple, list] = {}
-    size = 0
-    rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("i"), F.col(text).alias("t"))
-    for row in rows.toLocalIterator():
-        for pattern in item_windows((row.t or "").encode(), window):
-            block.setdefault(pattern, []).append(row.i)
-            size += sum(map(len, pattern)) + 50 * len(pattern)
-            if size >= block_bytes:
-                yield block
-                block, size = {}, 0
-    yield block
+def pattern_blocks(items: DataFrame, item_id: str, text: str, window: int, block_bytes: int) -> Iterator[pa.Table]:
+    """The items' windows with the ids that hold them, in stored blocks of about ``block_bytes`` at most."""
+
+    def cut(batches):
+        for batch, texts in text_slices(batches, "text"):
+            found = [(b" ".join(p), i) for i, t in zip(batch.column(0).to_pylist(), texts) for p in item_windows(t, window)]
+            patterns, ids = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.binary()), pa.array(ids, pa.string())], ["pattern", "item"])
+
+    small_batches(items)
+    rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.col(text).alias("text"))
+    windows = rows.mapInArrow(cut, "pattern binary, item string")
+    size = F.octet_length("pattern") + 50 * window
+    n = max(1, -(-(windows.agg(F.sum(size)).first()[0] or 0) // block_bytes))
+    path = fresh_dir(items.sparkSession, "windows")
+    numbered = windows.distinct().withColumn("block", F.pmod(F.xxhash64("pattern", "item"), F.lit(n)))
+    numbered.write.partitionBy("block").parquet(path)
+    stored = items.sparkSession.read.schema(numbered.schema).parquet(path)
+    for k in range(n):
+        yield stored.where(F.col("block") == k).select("pattern", "item").toArrow()
+
+
+def owners_of(block: pa.Table) -> dict[tuple, list[str]]:
+    """The ids of the items that hold each pattern of a block."""
+    owners: dict[tuple, list[str]] = {}
+    for pattern, item in zip(block["pattern"].to_pylist(), block["item"].to_pylist()):
+        owners.setdefault(tuple(pattern.split(b" ")), []).append(item)
+    return owners
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -94,7 +111,7 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = 10, text: str
                   item_text: str = "text", block_bytes: int = 64 << 20) -> DataFrame:
     """``docs`` plus ``n_words``, ``hit_spans`` (word spans found in items) and ``hit_items`` (their ids).
 
-    Items are searched for in blocks of at most ``block_bytes`` of patterns,
+    Items are searched for in blocks of about ``block_bytes`` of patterns,
     each in its own pass over the documents, so any number of items fits.
     Null and empty texts have no words and no hits; items without words match
     nothing; an item without an id counts under the empty id.
@@ -108,7 +125,7 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = 10, text: str
         earlier = passes > 0
 
         def make():
-            owners = shared.value
+            owners = owners_of(shared.value)
             by_length: dict[int, dict] = {}
             for pattern, ids in owners.items():
                 by_length.setdefault(len(pattern), {})[pattern] = ids

@@ -1,5 +1,6 @@
 """Each operator on small made-up rows against a plain computation."""
 
+import os
 import re
 import sys
 import zlib
@@ -67,6 +68,22 @@ def test_benchmark_passages(spark, documents, prose, block_bytes):
     assert decontamination.without_passages(documents(texts), bench).count() == len(texts) - 3
 
 
+def test_items_are_cut_by_tasks_into_blocks(spark, prose, monkeypatch):
+    items = [(i % 50, prose(i % 50, 30)) for i in range(60)]
+    own_process, cut = os.getpid(), decontamination.item_windows
+
+    def in_tasks_only(text, window):
+        assert os.getpid() != own_process
+        return cut(text, window)
+
+    monkeypatch.setattr(decontamination, "item_windows", in_tasks_only)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    blocks = list(decontamination.pattern_blocks(bench, "item_id", "text", 10, 200_000))
+    assert len(blocks) == 4 and all(200 < b.num_rows < 330 for b in blocks)
+    held = sorted((p, i) for b in blocks for p, ids in decontamination.owners_of(b).items() for i in ids)
+    assert held == sorted((p, str(i)) for i, t in set(items) for p in cut(t.encode(), 10))
+
+
 def test_token_counts_equal_the_library(documents, prose):
     from tokenizers import Tokenizer
 
