@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from feedlake.llm.batches import field, read_table, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starts only at the beginning of a run of digits, so that long runs are read once; the matches are the same.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,7 +37,9 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED = re.compile(rf"(?i)(?:\bplus[ -]+)?\b{_DIGIT}(?:[ ,.-]+{_DIGIT}){{2,}}\b")
-_BRACKETED = r"\s*[\[({{<]\s*(?:{0})\s*[\])}}>]\s*|(?<=[A-Za-z0-9])_{1}_(?=[A-Za-z0-9])"
+#: White space before a bracket, taken as a whole from its start, so that long runs are read once.
+_GAP = r"(?:(?<!\s)\s++)?+"
+_BRACKETED = _GAP + r"[\[({{<]\s*+(?:{0})\s*+[\])}}>]\s*+|(?<=[A-Za-z0-9])_{1}_(?=[A-Za-z0-9])"
 _DOT_WORD = r"(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)"
 AT = re.compile("(?i)" + _BRACKETED.format("at|@", "at"))
 #: "name at host dot com": a plain "at" counts only before a host whose dots are disguised too.
@@ -43,7 +47,8 @@ SPOKEN_AT = re.compile(rf"(?i)(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]++(?:{_DOT_
 DOT = re.compile("(?i)" + _BRACKETED.format(r"dot|\.", "dot") + r"|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])")
 SPACED_AT = re.compile(r"(?<=[A-Za-z0-9]) @ (?=[A-Za-z0-9])")
 
-Rewritten = tuple[str, list[int], list[int]]
+#: A text, and where in the source each of its characters starts and ends.
+Rewritten = tuple[str, array, array]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -88,12 +93,12 @@ def identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 def rewrite(source: Rewritten, pattern: re.Pattern, to: Callable[[re.Match], str]) -> Rewritten:
     """Replace every match; each new character stands for the whole source span of its match."""
     text, starts, ends = source
-    out, first, last, at = [], [], [], 0
+    out, first, last, at = [], array("l"), array("l"), 0
     for m in pattern.finditer(text):
         new = to(m)
         out += [text[at:m.start()], new]
-        first += starts[at:m.start()] + [starts[m.start()]] * len(new)
-        last += ends[at:m.start()] + [ends[m.end() - 1]] * len(new)
+        first += starts[at:m.start()] + starts[m.start():m.start() + 1] * len(new)
+        last += ends[at:m.start()] + ends[m.end() - 1:m.end()] * len(new)
         at = m.end()
     return (text, starts, ends) if not at else ("".join([*out, text[at:]]), first + starts[at:], last + ends[at:])
 
@@ -128,7 +133,7 @@ def disguised(text: str) -> Iterator[tuple[str, int, int]]:
     unusual = not text.isascii() and UNUSUAL.search(text)
     if not unusual and not DISGUISED.search(text):
         return
-    undone: Rewritten = (text, list(range(len(text))), list(range(1, len(text) + 1)))
+    undone: Rewritten = (text, array("l", range(len(text))), array("l", range(1, len(text) + 1)))
     if unusual:
         undone = rewrite(undone, UNUSUAL, plain_character)
     for pattern, to in ((SPELLED, as_digits), (AT, lambda m: "@"), (SPOKEN_AT, lambda m: "@"), (DOT, lambda m: "."),
