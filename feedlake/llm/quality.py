@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +87,32 @@ class LineField:
         good = chains.weight / (1 + np.exp(-np.clip(forward + backward, -30, 30)))
         return np.bincount(chains.document, good, documents) / np.bincount(chains.document, chains.weight, documents)
 
-    def score(self, chains: Chains, documents: int) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.scale * self.share(chains, documents) + self.shift)))
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """The quality of whole texts.
+
+        Their lines are read in blocks, and each leaves three numbers: what it
+        says of itself, of the line after it and of the line before it.  The
+        messages then pass along each text as plain odds.
+        """
+        lines = np.array([t.count(b"\n") + 1 for t in texts])
+        ends = np.cumsum(lines)
+        weights = self.unary[1:].reshape(3, OWN_FEATURES).T
+        own, of_next, of_last = np.concatenate([block @ weights for block in feature_blocks(texts)]).T
+        of_next, of_last = np.roll(of_next, 1), np.roll(of_last, -1)
+        of_next[ends - lines] = of_last[ends - 1] = 0
+        log_odds = np.clip(self.unary[0] + own + of_next + of_last, -30, 30)
+        bad, good = np.exp(self.stay).tolist()
+        odds = np.exp(log_odds).tolist()
+        step = lambda last, line: line * (last * good + 1) / (last + bad)
+        shares = []
+        for text, a, b in zip(texts, ends - lines, ends):
+            forward = np.fromiter(accumulate(odds[a:b], step), float, b - a)
+            backward = np.fromiter(accumulate(odds[a:b][::-1], step), float, b - a)[::-1]
+            both = np.clip(np.log(forward) + np.log(backward) - log_odds[a:b], -30, 30)
+            line_ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
+            weight = np.diff(line_ends, prepend=-1, append=len(text))
+            shares.append((weight / (1 + np.exp(-both))).sum() / weight.sum())
+        return 1 / (1 + np.exp(-(self.scale * np.array(shares) + self.shift)))
 
 
 def fit(chains: Chains, labels: np.ndarray, rounds: int = 3, steps: int = 120, rate: float = 0.1, decay: float = 1e-4) -> LineField:
@@ -139,10 +164,38 @@ def own_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.array(rows, float).reshape(-1, OWN_FEATURES), weight, np.array([len(x) for x in lines])
 
 
+def feature_blocks(texts: list[bytes], block_lines: int = 50_000) -> Iterator[np.ndarray]:
+    """The own features of all lines of the texts, in blocks; lines that repeat in a block are looked at once."""
+    rows, number, features = [], {}, []
+    for text in texts:
+        before = b""
+        for line in text.split(b"\n"):
+            key = line, line == before
+            if key not in number:
+                number[key] = len(features)
+                features.append(line_features(line, before))
+            rows.append(number[key])
+            before = line
+            if len(rows) == block_lines:
+                yield np.array(features)[rows]
+                rows, number, features = [], {}, []
+    if rows:
+        yield np.array(features)[rows]
+
+
+def middle_lines(text: bytes, n: int) -> bytes:
+    """The text, or ``n`` lines from its middle if it has more."""
+    lines = text.split(b"\n")
+    start = max(0, len(lines) - n) // 2
+    return text if len(lines) <= n else b"\n".join(lines[start:start + n])
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", doc_id: str = "doc_id",
-          sample: int = 3000) -> LineField | None:
+          sample: int = 3000, sample_lines: int = 1000) -> LineField | None:
     """Fit the field on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
+    Of a document with more than ``sample_lines`` lines only that many, from its middle, are learned from.
+
     ``labels`` holds ``doc_id`` and ``label`` (1 good, 0 bad); other labels are
     ignored.  Only line features of the sample reach the driver.  Without both
     kinds of label there is nothing to learn and the result is None.
@@ -153,7 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "_text"):
             for t, y in zip(texts, batch.column(0).to_pylist()):
-                own, weight, _ = own_features([t])
+                own, weight, _ = own_features([middle_lines(t, sample_lines)])
                 yield pa.RecordBatch.from_arrays([pa.array([y], pa.int32()), pa.array([own.tobytes()]), pa.array([weight.tobytes()])],
                                                  ["label", "own", "weight"])
 
@@ -171,15 +224,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str
 def with_quality(docs: DataFrame, model: LineField | None, text: str = "text") -> DataFrame:
     """``docs`` plus ``score``, from 0 (bad) to 1 (good), of the whole text; null counts as empty.
 
-    Without a model every score is 0.5.
+    Without a model every score is 0.5.  An empty table stays empty.
     """
 
     def make():
         def compute(texts, batch):
             if model is None:
                 return ([0.5] * len(texts),)
-            own, weight, lines = own_features(texts)
-            return (model.score(Chains.of(own, weight, lines), len(texts)).tolist(),)
+            return (model.score(texts).tolist(),)
 
         return compute
 
