@@ -31,12 +31,16 @@ INNER_BOUNDARY = re.compile(r"(?<=\S)(?=\n)|(?<=[^\W\d_])(?=[.,](?:\s|\Z))")
 PLAIN_INNER_BOUNDARY = re.compile(r'(?<=[^\W\d_])(?<![\u0130\u0590-\U0010ffff])(?=[.,:;!?#$%&*"])')
 LINE_BREAKS_AND_TABS = bytes.maketrans(b"\t\n\r", b"   ")
 HELD_PARTS = 1_500_000
+#: Longer parts are rare and large, so they aren't held beyond the texts that need them.
+HELD_CHARACTERS = 64
 
 
 def worker_memory(key: object) -> dict:
-    """A dictionary that lives as long as the Python worker, which Spark reuses for later tasks."""
-    kept = sys.modules.setdefault("_feedlake_worker_memory", ModuleType("_feedlake_worker_memory")).__dict__
-    return kept.setdefault(key, {})
+    """A dictionary that lives in the Python worker, which Spark reuses for later tasks, until another one is asked for."""
+    kept = sys.modules.setdefault("_feedlake_worker_memory", ModuleType("_feedlake_worker_memory"))
+    if getattr(kept, "key", None) != key:
+        kept.key, kept.held = key, {}
+    return kept.held
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,13 +77,16 @@ class Encoded:
         self.plain = (ids(" Word\twORD\r\nword") == 3 * ids("word") == 3 * [t.id for t in self.model.tokenize("word")]
                       and ids('word.#"') == ids("word") + ids('.#"'))
         self.inner_boundary = PLAIN_INNER_BOUNDARY if self.plain else INNER_BOUNDARY
+        self.long: list[str] = []
 
     def parts(self, text: bytes) -> list[str]:
         """``text`` (UTF-8) in parts that encode independently of each other."""
         return text.translate(LINE_BREAKS_AND_TABS).decode().split(" ") if self.plain else pre_tokens(text.decode())
 
     def learn(self, parts: set[str]) -> dict:
-        """The held results, which afterwards cover ``parts``."""
+        """The held results, which cover ``parts`` until the next call."""
+        for part in self.long:
+            self.held.pop(part, None)
         if len(self.held) > HELD_PARTS:
             self.held.clear()
         held, keep, tokenize = self.held, self.keep, self.model.tokenize
@@ -87,6 +94,7 @@ class Encoded:
         cut = {p: self.inner_boundary.split(p) for p in unknown if not p[1:].isalpha()}
         unknown.difference_update(cut)
         unknown.update(x for pieces in cut.values() for x in pieces if x not in held)
+        self.long = [x for new in (unknown, cut) for x in new if len(x) > HELD_CHARACTERS]
         if self.plain:
             words = [x for x in unknown if x.isascii() and x[1:].isalpha() and (x[0] == " " or x[0].isalpha())]
             held.update((x, keep([t.id for t in tokenize(x.lstrip().lower())])) for x in words)
