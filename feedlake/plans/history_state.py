@@ -73,12 +73,12 @@ def merge_latest_state(spark: SparkSession, candidates: DataFrame, database: str
     """
     ident = K.table_ident(database, table)
     cols = STATE_COLUMNS + ["has_end", "attrs"]
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    if spark.catalog.tableExists(ident):
         candidates = spark.table(ident).select(*cols).unionByName(candidates.select(*cols))
     merged = pick_latest(candidates.select(*cols))
     path = f"{warehouse}/{table}/version={uuid.uuid4().hex[:12]}"
     K.write_parquet(merged, path, mode="overwrite")
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    if spark.catalog.tableExists(ident):
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(path)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,7 +50,7 @@ def publish_table(spark: SparkSession, database: str | None, table: str, path: s
     ``ValueError``.  Returns the table identifier.
     """
     ident = table_ident(database, table)
-    exists = spark.catalog.tableExists(f"{database}.{table}" if database else table)
+    exists = spark.catalog.tableExists(ident)
     if exists and partition_columns(spark, ident) != (partition_by or []):
         raise ValueError(f"{ident} is partitioned by {partition_columns(spark, ident)}, not by {partition_by or []}")
     if exists and not _same_columns(spark.table(ident).schema, schema):
@@ -71,6 +73,55 @@ def create_partitioned_table(spark: SparkSession, database: str | None, table: s
     return publish_table(spark, database, table, path, schema, partition_by)
 
 
+def point_table(spark: SparkSession, ident: str, path: str, schema: T.StructType) -> None:
+    """Let readers of an unpartitioned table find its rows in ``path``; only a change of columns makes it anew."""
+    if spark.catalog.tableExists(ident) and _same_columns(spark.table(ident).schema, schema):
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(path)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        spark.sql(f"CREATE TABLE {ident} ({_ddl(schema)}) USING parquet OPTIONS (compression '{COMPRESSION}') LOCATION {sql_string(path)}")
+    spark.sql(f"REFRESH TABLE {ident}")
+
+
+def table_location(spark: SparkSession, ident: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").where("col_name = 'Location'").first()["data_type"]
+
+
+@dataclass
+class NewRows:
+    """Rows already written to ``folder`` that shall replace a table's rows in its own folder, ``home``."""
+
+    folder: str
+    home: str
+    schema: T.StructType
+
+
+def replace_tables(spark: SparkSession, database: str | None, new: dict[str, NewRows]) -> None:
+    """Replace several tables as one change.
+
+    The tables are pointed to their new rows one right after the other, which
+    takes no reading or writing.  If that fails for any of them, all are pointed
+    back.  Their own folders are rewritten afterwards, while readers use the new
+    rows, and become the tables' places again.
+    """
+    before = {}
+    try:
+        for table, rows in new.items():
+            ident = table_ident(database, table)
+            before[ident] = (table_location(spark, ident), spark.table(ident).schema) if spark.catalog.tableExists(ident) else None
+            point_table(spark, ident, rows.folder, rows.schema)
+    except Exception:
+        for ident, old in before.items():
+            if old:
+                point_table(spark, ident, *old)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        raise
+    for table, rows in new.items():
+        write_parquet(spark.read.schema(rows.schema).parquet(rows.folder), rows.home, mode="overwrite")
+        point_table(spark, table_ident(database, table), rows.home, rows.schema)
+
+
 def replace_partition(spark: SparkSession, database: str | None, table: str, path: str, column: str, value: str,
                       rows: DataFrame, new_dir: str) -> None:
     """Replace one partition so that readers always find all its old rows or all its new ones.

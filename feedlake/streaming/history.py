@@ -36,7 +36,7 @@ def usable_responses(stream: DataFrame) -> DataFrame:
 
 def publish_recursive(spark: SparkSession, database: str, table: str, path: str, schema) -> str:
     ident = K.table_ident(database, table)
-    if not spark.catalog.tableExists(f"{database}.{table}"):
+    if not spark.catalog.tableExists(ident):
         ddl = ", ".join(f"{K.quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {ident} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(path)}")
     spark.sql(f"REFRESH TABLE {ident}")

@@ -94,6 +94,58 @@ def test_refresh_rejects_unsafe_names_and_replaces_tables(spark, tmp_path):
     assert rows == [("10.1.0.0/16", "2", "007"), ("10.2.0.0/16", "3", None)]
 
 
+def test_refresh_of_odd_members(spark, tmp_path):
+    from feedlake.session import fresh_database, fresh_dir
+
+    feed, wh = str(tmp_path / "feed"), fresh_dir(spark, "test-geo")
+    db = fresh_database(spark, "t", wh)
+    _archive_feed(spark, feed, [(1, "city", 1, {
+        "007.csv": b"a,A,,a\n1,2,3,4\n5\n", "empty.csv": b"", "blank.csv": b"\n\n", "line_no.csv": b"line_no,member\n1,2\n"})])
+    out = {r["table_name"]: (r["status"], r["n_columns"], r["n_rows"]) for r in G.geo_archive_refresh(spark, feed, wh, db).collect()}
+    assert out == {"007": ("written", 4, 2), "empty": ("written", 0, 0), "blank": ("written", 0, 0), "line_no": ("written", 2, 1)}
+    table = spark.table(f"{db}.`007`")
+    assert table.columns == ["a", "A_2", "column_3", "a_3"] and sorted(map(tuple, table.collect())) == [("1", "2", "3", "4"), ("5", None, None, None)]
+    assert [tuple(r) for r in spark.table(f"{db}.line_no").collect()] == [("1", "2")]
+
+
+def test_a_failed_refresh_leaves_all_tables_as_they_were(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from feedlake.session import fresh_database, fresh_dir
+    from feedlake.sinks import tables as K
+
+    feed, wh = str(tmp_path / "feed"), fresh_dir(spark, "test-geo")
+    db = fresh_database(spark, "t", wh)
+    release = lambda n: {f"t{i}.csv": f"a{',b' * (i == 1 and n > 1)}\n{n}\n".encode() for i in range(3)} | ({"t3.csv": b"a\n1\n"} if n > 1 else {})
+    _archive_feed(spark, feed, [(1, "city", 1, release(1))])
+    G.geo_archive_refresh(spark, feed, wh, db)
+    held = lambda: {t.name: [r[0] for r in spark.table(f"{db}.{t.name}").collect()] for t in spark.catalog.listTables(db)}
+    old = held()
+    assert old == {"t0": ["1"], "t1": ["1"], "t2": ["1"]}
+    _archive_feed(spark, feed, [(2, "city", 2, release(2))])
+
+    def fails_at(name, n):
+        """Lets ``n`` calls pass and makes the next one fail."""
+        real, calls = getattr(K, name), [0]
+
+        def run(*args, **kwargs):
+            calls[0] += 1
+            if calls[0] == n + 1:
+                raise OSError("made up")
+            return real(*args, **kwargs)
+
+        return run
+
+    for name, n in (("write_parquet", 0), ("write_parquet", 4), ("point_table", 0), ("point_table", 2), ("point_table", 3)):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(K, name, fails_at(name, n))
+            G.geo_archive_refresh(spark, feed, wh, db)
+        assert held() == old, (name, n)
+    _archive_feed(spark, feed, [(2, "city", 2, release(2))])
+    G.geo_archive_refresh(spark, feed, wh, db)
+    assert held() == {"t0": ["2"], "t1": ["2"], "t2": ["2"], "t3": ["1"]}
+
+
 def test_client_address_and_cidr_parsing(spark):
     from feedlake.functions.net import cidr_address, cidr_prefix, client_address, ipv4_to_long
 
