@@ -68,8 +68,7 @@ def publish_table(spark: SparkSession, database: str | None, table: str, path: s
 def create_partitioned_table(spark: SparkSession, database: str | None, table: str, path: str,
                              schema: T.StructType, partition_by: list[str]) -> str:
     """Publish a partitioned table whose folder may not exist yet, so that rows can be inserted into it."""
-    hpath, fs = _hadoop_path(spark, path)
-    fs.mkdirs(hpath)
+    make_folder(spark, path)
     return publish_table(spark, database, table, path, schema, partition_by)
 
 
@@ -148,6 +147,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists, so that it can be read before anything is written."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (its staging area)."""
     hpath, fs = _hadoop_path(spark, path)
