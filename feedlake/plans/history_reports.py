@@ -88,11 +88,14 @@ def pool_peak_concurrency(spark: SparkSession, data_dir: str, state: DataFrame |
 
 
 def user_query_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, state: DataFrame | None = None) -> DataFrame:
-    """Each user's work sessions, split by more than ``gap_minutes`` idle."""
+    """Each user's work sessions, split by more than ``gap_minutes`` idle.
+
+    A total run time beyond a bigint is null.
+    """
     s = _state(spark, data_dir, state).where(F.col("user").isNotNull() & F.col("start_time").isNotNull())
-    out = gap_sessions(s, ["user"], "start_time", gap_minutes * 60, {"total_duration_ms": F.col("duration_ms")})
+    out = gap_sessions(s, ["user"], "start_time", gap_minutes * 60, {"total_duration_ms": F.col("duration_ms").cast("decimal(19,0)")})
     return out.select("user", "session_start", "session_end", F.col("n").alias("n_queries"),
-                      F.coalesce("total_duration_ms", F.lit(0)).cast("bigint").alias("total_duration_ms"))
+                      F.coalesce("total_duration_ms", F.lit(0)).try_cast("bigint").alias("total_duration_ms"))
 
 
 def client_session_summary(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:

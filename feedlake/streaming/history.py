@@ -1,18 +1,16 @@
 """Streaming ingest of history API responses into the three history tables.
 
-Each micro-batch is parsed once and written to the tables inside
-``foreachBatch``; every table keeps one sub-folder per batch id, which a
-replayed batch overwrites, so a restart after any failure neither loses nor
-duplicates rows.  The tables read their folders recursively, so the batch
-folders add no column.  Responses re-fetched for a slice are dropped by
-streaming deduplication on (cluster, slice_start), whose state lives in the
-checkpoint.
+Each micro-batch is parsed once, inside ``foreachBatch``, and its records are
+landed in a folder of the batch, which a replayed batch overwrites.  The days it
+touches are then replaced in the tables by all landed records of those days, so
+a restart after any failure neither loses nor duplicates rows, and the tables
+have the layout of all other loads.  Responses re-fetched for a slice are
+dropped by streaming deduplication on (cluster, slice_start), whose state lives
+in the checkpoint.
 """
 
 from __future__ import annotations
 
-from feedlake.sqltext import sql_string
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from feedlake.functions import json as J
 from feedlake.functions import times as Tm
 from feedlake.operators import records as R
 from feedlake.operators.sessions import gap_sessions
+from feedlake.plans.history_load import replace_history_days
 from feedlake.session import fresh_database, fresh_dir, use_utc
 from feedlake.sinks import tables as K
 from feedlake.streaming.runner import feed_stream, run_available
@@ -34,37 +33,28 @@ def usable_responses(stream: DataFrame) -> DataFrame:
     return ok.dropDuplicates(["cluster", "slice_start"])
 
 
-def publish_recursive(spark: SparkSession, database: str, table: str, path: str, schema) -> str:
-    ident = K.table_ident(database, table)
-    if not spark.catalog.tableExists(ident):
-        ddl = ", ".join(f"{K.quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {ident} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(path)}")
-    spark.sql(f"REFRESH TABLE {ident}")
-    return ident
-
-
 def ingest_history_stream(spark: SparkSession, source: str, warehouse: str, database: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Route every usable response arriving under ``source`` into the three history tables."""
+    """Route every usable response arriving under ``source`` into the three history tables.
+
+    The tables' partitions of the days that responses belong to are the stream's own.
+    """
     use_utc(spark)
     resp = usable_responses(feed_stream(spark, source, max_files_per_trigger))
-    recs = resp.select(F.explode("queries").alias("rec")).where(J.is_object(F.col("rec")))
-    staged = recs.select(*R.staged_columns(F.col("rec")))
-    for qtype, table in S.HISTORY_TABLES.items():
-        schema = S.history_schema(qtype)
-        publish_recursive(spark, database, table, f"{warehouse}/{table}", schema)
+    recs = resp.select(F.to_date("slice_start").alias("load_date"), F.explode("queries").alias("rec")).where(J.is_object(F.col("rec")))
+    staged = recs.select("load_date", *R.staged_columns(F.col("rec")))
+    landed = f"{warehouse}/history_stream_records"
+    replace_history_days(spark, spark.createDataFrame([], staged.schema), warehouse, database)  # creates the tables
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{warehouse}/_stream_stage/batch={batch_id}"
-        K.write_parquet(batch, stage, mode="overwrite", partition_by=["route"])
-        landed = batch.sparkSession.read.schema(batch.schema).parquet(stage)
-        for qtype, table in S.HISTORY_TABLES.items():
-            rows = R.select_history_table(landed, qtype)
-            K.write_parquet(rows, f"{warehouse}/{table}/batch={batch_id}", mode="overwrite")
+        session = batch.sparkSession
+        K.write_parquet(batch, f"{landed}/batch={batch_id}", mode="overwrite")
+        records = session.read.schema(batch.schema).parquet(landed)
+        days = [r[0] for r in records.where(F.col("batch") == batch_id).select("load_date").distinct().collect()]
+        if days:
+            replace_history_days(session, records.where(F.col("load_date").isin(days)), warehouse, database)
 
     run_available(staged.writeStream.foreachBatch(write_batch), checkpoint)
-    for table in S.HISTORY_TABLES.values():
-        spark.sql(f"REFRESH TABLE {K.table_ident(database, table)}")
 
 
 def history_stream_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None,

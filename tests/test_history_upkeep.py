@@ -74,6 +74,8 @@ def test_a_compaction_stopped_anywhere_loses_and_doubles_no_row(spark, places, m
                 load(spark, places, [record(f"later-{stops}")] * 2, "2026-03-02")
                 expected = contents(spark, places)
             stops += 1
+    assert {r[0] for r in spark.sql(f"SHOW PARTITIONS {places[1]}.history_query").collect()} == {
+        f"load_date={x}" for x in ("2026-03-02", "2026-03-03", compaction.NULL_PARTITION)}
     assert stops >= 6 and files[1] == 3 <= files[0]
     assert contents(spark, places) == expected
     # The folder alone holds the same rows, so the table can be registered again.

@@ -51,6 +51,23 @@ def test_history_stream_survives_restarts(spark, sf):
     assert got == {q: expected.get(q, 0) for q in S.HISTORY_TABLES}
 
 
+def test_streamed_tables_take_other_loads(spark, sf):
+    """One layout: a stream, a backfill and a compaction share the tables."""
+    from feedlake.plans import history_upkeep
+
+    wh = fresh_dir(spark, "test-shared")
+    db, dumps = fresh_database(spark, "t", wh), read_feed(spark, sf, "history_dumps")
+    count = lambda: {q: spark.table(f"{db}.{t}").count() for q, t in S.HISTORY_TABLES.items()}
+    SH.history_stream_ingest(spark, sf, wh, db)
+    streamed = count()
+    added = HL.load_dumps(spark, dumps, wh, db)
+    both = {q: n + added[q] for q, n in streamed.items()}
+    assert count() == both
+    history_upkeep.compact_history(spark, wh, db)
+    SH.history_stream_ingest(spark, sf, wh, db)
+    assert count() == both and min(streamed.values()) > 0
+
+
 def test_scan_log_stream_equals_batch(spark, sf):
     tmp = tempfile.mkdtemp(prefix="scan-stream-", dir="/tmp")
     lines = read_feed(spark, sf, "scan_logs")
