@@ -2,32 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import land
 
 
-def spanning_links(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Links (member, smallest member) with the same components as ``pairs``, at most one per node."""
-    parent: dict = {}
-
-    def root(x):
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        return x
-
-    for a, b in pairs:
-        for x, y in zip(a.tolist(), b.tolist()):
-            if x != y and (p := root(x)) != (q := root(y)):
-                parent[max(p, q)] = min(p, q)
-    members = np.array(list(parent), np.uint64)
-    return members, np.array([root(x) for x in parent], np.uint64)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); root is the component's smallest node.
 

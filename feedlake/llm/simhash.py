@@ -1,18 +1,17 @@
 """Near-duplicate documents: SimHash fingerprints linked by a forest of vantage-point trees.
 
 Fingerprints that differ in at most r bits differ in at most one bit within one
-of r // 2 + 1 segments, so each segment gets its own tree with radius one.  A
-level of a tree splits by the Hamming distance to the vantage point over a few
-bits of the segment.  By the triangle inequality these distances differ by no
-more than the fingerprints do there, and over all levels the differences add
-up to one at most.  So a fingerprint needs only its own leaf and the leaves one
-step away on a single level; those are the shards it is sent to.
+of r // 2 + 1 segments, so each segment gets its own tree, searched with radius
+one.  A tree's node holds a fingerprint of the data as vantage point and splits
+the others by their Hamming distance to it.  By the triangle inequality, close
+fingerprints part only where one lies on the boundary, so only those are also
+sent to the other side.  The leaves are shards that tasks search exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import field, land, read_table, with_text_columns
-from feedlake.llm.components import connected_components, spanning_links
+from feedlake.llm.components import connected_components
 
-VANTAGE_POINT = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 2048
 
 
@@ -59,71 +57,148 @@ def with_fingerprints(docs: DataFrame, words: int = 4, text: str = "text") -> Da
     return with_text_columns(docs, make, [field("fingerprint", "long")], text)
 
 
-def tree_levels(max_bits: int, level_bits: int) -> list[list[int]]:
-    """Bit masks of the levels of each tree."""
+def segments(max_bits: int) -> list[int]:
+    """Bit masks that divide a fingerprint into one segment for each tree."""
     trees = max_bits // 2 + 1
     edges = [64 * i // trees for i in range(trees + 1)]
-    return [[sum(1 << b for b in range(at, min(at + level_bits, hi))) for at in range(lo, hi, level_bits)]
-            for lo, hi in zip(edges, edges[1:])]
+    return [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(edges, edges[1:])]
 
 
-def to_leaves(fingerprints: DataFrame, max_bits: int, level_bits: int) -> DataFrame:
-    """(leaf, fp, own): each fingerprint at its own leaf of each tree and, as a query, at the next leaf of each level."""
-    levels = tree_levels(max_bits, level_bits)
+class VantagePointTree:
+    """A tree over one segment of the fingerprints, built on a sample of them.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fps = batch.column(0).to_numpy().view(np.uint64)
-            for tree, masks in enumerate(levels):
-                distances = [np.bitwise_count((fps ^ VANTAGE_POINT) & np.uint64(m)).astype(np.int64) for m in masks]
-                place = [(level_bits + 1) ** k for k in range(len(masks))]
-                leaf = sum(d * p for d, p in zip(distances, place)) * len(levels) + tree
-                leaves, sent, own = [leaf], [fps], [np.ones(len(fps), bool)]
-                for mask, d, p in zip(masks, distances, place):
-                    more = d < mask.bit_count()
-                    leaves.append(leaf[more] + p * len(levels))
-                    sent.append(fps[more])
-                    own.append(np.zeros(int(more.sum()), bool))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leaves)), pa.array(np.concatenate(sent).view(np.int64)),
-                                                  pa.array(np.concatenate(own))], ["leaf", "fp", "own"])
-
-    return fingerprints.mapInArrow(run, "leaf long, fp long, own boolean")
-
-
-def leaf_pairs(own: np.ndarray, queries: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs within ``max_bits``: among the leaf's own fingerprints, and of those with the queries."""
-    others = np.concatenate([own, queries])
-    for i in range(0, len(own), BLOCK):
-        for j in range(i, len(others), BLOCK):
-            near = np.bitwise_count(own[i:i + BLOCK, None] ^ others[None, j:j + BLOCK]) <= max_bits
-            a, b = np.nonzero(near)
-            yield own[i + a], others[j + b]
-
-
-def near_links(fingerprints: DataFrame, max_bits: int = 4, level_bits: int = 2) -> DataFrame:
+    A leaf that stands for more than ``leaf_rows`` fingerprints, such as many
+    near copies that no distance tells apart, is searched in several blocks.
+    """
+
+    def __init__(self, sample: np.ndarray, mask: int, rows: int, leaf_rows: int):
+        self.mask = np.uint64(mask)
+        self.points, self.radii, self.children, blocks = [], [], [], []  # a child below 0 is leaf ~child
+        waiting = [(sample, None)]
+        while waiting:
+            held, above = waiting.pop()
+            expected = len(held) * rows / max(1, len(sample))
+            inner = np.zeros(0, bool)
+            if expected > leaf_rows:
+                point = held[len(held) // 2]
+                distance = np.bitwise_count((held ^ point) & self.mask).astype(np.int64)
+                radius = int(np.median(distance))
+                radius -= radius == distance.max()
+                inner = distance <= radius
+            if inner.any() and not inner.all():
+                number = len(self.points)
+                self.points.append(point)
+                self.radii.append(radius)
+                self.children.append([0, 0])
+                waiting += [(held[inner], (number, 0)), (held[~inner], (number, 1))]
+            else:
+                number = ~len(blocks)
+                blocks.append(max(1, math.ceil(expected / leaf_rows)))
+            if above:
+                self.children[above[0]][above[1]] = number
+        self.points, self.radii = np.array(self.points, np.uint64), np.array(self.radii, np.int64)
+        self.children = np.array(self.children, np.int64).reshape(-1, 2)
+        self.blocks, self.first = np.array(blocks), np.cumsum(blocks) - blocks
+
+    def leaves(self, fps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(leaf block, fingerprint, own): the place of each fingerprint, and those where it is only a query."""
+        node, own, done = np.full(len(fps), 0 if len(self.points) else -1), np.ones(len(fps), bool), []
+        while True:
+            done.append((~node[node < 0], fps[node < 0], own[node < 0]))
+            fps, own, node = fps[node >= 0], own[node >= 0], node[node >= 0]
+            if not len(node):
+                break
+            distance, radius = np.bitwise_count((fps ^ self.points[node]) & self.mask), self.radii[node]
+            inner, outer = self.children[node].T
+            home = distance <= radius
+            # The first of two close fingerprints to leave is sent after the other; then it follows both ways.
+            into = ~own & (distance == radius + 1)
+            out_of = distance == radius
+            node = np.concatenate([np.where(home, inner, outer), inner[into], outer[out_of]])
+            fps, own = np.concatenate([fps, fps[into], fps[out_of]]), np.concatenate([own, np.zeros(int(into.sum() + out_of.sum()), bool)])
+        leaf, fps, own = (np.concatenate(x) for x in zip(*done))
+        # In a leaf of several blocks a fingerprint lives in one and is a query to those before it.
+        size = self.blocks[leaf]
+        block = np.where(own, (fps * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % size, size - 1)
+        at = np.repeat(np.arange(len(leaf)), block + 1)
+        to = np.arange(len(at)) - np.repeat(np.cumsum(block + 1) - block - 1, block + 1)
+        return self.first[leaf[at]] + to, fps[at], own[at] & (to == block[at])
+
+
+class Groups:
+    """Connected groups of sorted distinct fingerprints, joined a block of comparisons at a time."""
+
+    def __init__(self, fps: np.ndarray):
+        self.fps, self.parent = fps, np.arange(len(fps))
+
+    def roots(self, at: np.ndarray) -> np.ndarray:
+        found = self.parent[at]
+        while ((above := self.parent[found]) != found).any():
+            self.parent[found] = found = self.parent[above]  # which also halves the way for the next search
+        self.parent[at] = found
+        return found
+
+    def join(self, a: np.ndarray, b: np.ndarray, max_bits: int) -> None:
+        """Join the groups of all members of ``a`` and ``b`` that are close.
+
+        Each pass takes one link for every member and forgets the pairs that it
+        has made one group, so near copies cost no step per pair.
+        """
+        near = np.bitwise_count(self.fps[a][:, None] ^ self.fps[b][None]) <= max_bits
+        while near.any():
+            near &= self.roots(a)[:, None] != self.roots(b)[None]
+            rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+            a, b, near = a[rows], b[columns], near[np.ix_(rows, columns)]
+            if len(a):
+                for x, y in [*zip(a.tolist(), b[near.argmax(1)].tolist()), *zip(a[near.argmax(0)].tolist(), b.tolist())]:
+                    x, y = self.root(x), self.root(y)
+                    self.parent[max(x, y)] = min(x, y)
+
+    def root(self, x: int) -> int:
+        while (up := int(self.parent[x])) != x:
+            self.parent[x] = x = int(self.parent[up])
+        return x
+
+
+def near_links(fingerprints: DataFrame, max_bits: int = 4, leaf_rows: int = 2048, sample: int = 1_000_000) -> DataFrame:
     """(a, b): links that connect every two distinct fingerprints at most ``max_bits`` bits apart.
 
-    Within a leaf only the links that join separate groups are kept, so a large
-    group of near copies gives as many links as it has members, not pairs.
+    The trees are built on at most about ``sample`` fingerprints; all are
+    searched.  Only links that join separate groups are kept, so a large group
+    of near copies gives as many links as it has members, not pairs.
     """
-    leaves = to_leaves(fingerprints, max_bits, level_bits).repartition("leaf").sortWithinPartitions("leaf", F.desc("own"))
+    rows = fingerprints.count()
+    some = fingerprints.sample(sample / rows, seed=1) if rows > sample else fingerprints
+    held = np.sort(some.toArrow().column(0).to_numpy()).view(np.uint64)
+    held = held[np.random.default_rng(1).permutation(len(held))]
+    trees = fingerprints.sparkSession.sparkContext.broadcast([VantagePointTree(held, m, rows, leaf_rows) for m in segments(max_bits)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def search(leaf, fps, own):
-            starts = np.flatnonzero(np.diff(leaf, prepend=leaf[:1] - 1)) if len(leaf) else []
-            for lo, hi in zip(starts, [*starts[1:], len(leaf)]):
-                if hi - lo > 1 and own[lo]:
-                    homes = lo + int(own[lo:hi].sum())
-                    for a, b in leaf_pairs(fps[lo:homes], fps[homes:hi], max_bits):
-                        yield a, b
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fps, before = batch.column(0).to_numpy().view(np.uint64), 0
+            for tree in trees.value:
+                leaf, sent, own = tree.leaves(fps)
+                yield pa.RecordBatch.from_arrays([pa.array(leaf + before), pa.array(sent.view(np.int64)), pa.array(own)], ["leaf", "fp", "own"])
+                before += int(tree.blocks.sum())
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(held):
             leaf, fps, own = (np.concatenate([h[k] for h in held]) for k in range(3))
-            a, b = spanning_links(search(leaf, fps, own))
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+            distinct, at = np.unique(fps, return_inverse=True)
+            groups, starts = Groups(distinct), np.flatnonzero(np.diff(leaf, prepend=-1))
+            for lo, hi in zip(starts, [*starts[1:], len(leaf)]):
+                homes = lo + int(own[lo:hi].sum())
+                for i in range(lo, homes, BLOCK):
+                    for j in range(i, hi, BLOCK):
+                        groups.join(at[i:min(homes, i + BLOCK)], at[j:min(hi, j + BLOCK)], max_bits)
+            roots = groups.roots(np.arange(len(distinct)))
+            linked = np.flatnonzero(roots != np.arange(len(distinct)))
+            return pa.RecordBatch.from_arrays([pa.array(distinct[x].view(np.int64)) for x in (linked, roots[linked])], ["a", "b"])
 
         held, size = [], 0
         for batch in batches:
+            if not batch.num_rows:
+                continue
             leaf, fps, own = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
             fps = fps.view(np.uint64)
             if size > 200_000 and leaf[-1] != held[-1][0][-1]:  # the leaf held last ends in this batch
@@ -135,7 +210,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = 4, level_bits: int = 2)
         if held:
             yield result(held)
 
-    return leaves.mapInArrow(run, "a long, b long")
+    leaves = fingerprints.mapInArrow(send, "leaf long, fp long, own boolean").repartition("leaf")
+    return leaves.sortWithinPartitions("leaf", F.desc("own")).mapInArrow(search, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4, text: str = "text",

@@ -38,8 +38,8 @@ def test_links_equal_all_pairs(spark):
     base = rng.integers(0, 2**63, 300)
     flips = [int(b) ^ sum(1 << int(k) for k in rng.choice(62, n % 7, replace=False)) for n, b in enumerate(np.repeat(base, 4))]
     fps = sorted(set(flips))
-    for bits in (0, 3, 4):
-        links = simhash.near_links(spark.createDataFrame([(f,) for f in fps], "fingerprint long"), bits)
+    for bits, leaf_rows, sample in ((0, 20, 500), (3, 50, 10**6), (4, 2048, 10**6), (4, 20, 10**6), (4, 5, 100)):
+        links = simhash.near_links(spark.createDataFrame([(f,) for f in fps], "fingerprint long"), bits, leaf_rows, sample)
         roots = {r.node: r.root for r in connected_components(links).collect()}
         array = np.array(fps)
         least = array.copy()
@@ -52,6 +52,15 @@ def test_links_equal_all_pairs(spark):
         assert {f: roots.get(f, f) for f in fps} == dict(zip(fps, least.tolist()))
 
 
+def test_a_large_group_of_near_copies(spark):
+    """Every member is within six bits of any other, so no tree can part them."""
+    centre = 0x123456789ABCDEF0
+    fps = [centre] + [centre ^ (1 << a | 1 << b | 1 << c) for a in range(62) for b in range(a) for c in range(b)]
+    links = simhash.near_links(spark.createDataFrame([(f,) for f in fps], "fingerprint long"), 4)
+    got = {r.node: r.root for r in connected_components(links).collect()}
+    assert len(got) == len(fps) == 37_821 and set(got.values()) == {min(fps)}
+
+
 def test_near_duplicate_documents(documents, prose):
     text = prose(1, 600)
     texts = [text, text, text.upper(), text + " end", prose(2, 300), None, "", "one two", "ONE  two"]
