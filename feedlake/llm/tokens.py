@@ -30,7 +30,7 @@ INNER_BOUNDARY = re.compile(r"(?<=\S)(?=\n)|(?<=[^\W\d_])(?=[.,](?:\s|\Z))")
 #: that normalizing may end in a combining mark, which would join what follows, are left out.
 PLAIN_INNER_BOUNDARY = re.compile(r'(?<=[^\W\d_])(?<![\u0130\u0590-\U0010ffff])(?=[.,:;!?#$%&*"])')
 LINE_BREAKS_AND_TABS = bytes.maketrans(b"\t\n\r", b"   ")
-HELD_PARTS = 1_500_000
+HELD_PARTS = 690_000
 #: Longer parts are rare and large, so they aren't held beyond the texts that need them.
 HELD_CHARACTERS = 64
 
