@@ -27,8 +27,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by:
     writer.parquet(path)
 
 
+def _type_ddl(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StructType):
+        return f"struct<{', '.join(f'{quote(f.name)}: {_type_ddl(f.dataType)}' for f in data_type.fields)}>"
+    return data_type.simpleString()
+
+
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{quote(f.name)} {_type_ddl(f.dataType)}" for f in schema.fields)
 
 
 def _same_columns(a: T.StructType, b: T.StructType) -> bool:
@@ -88,11 +94,15 @@ def table_location(spark: SparkSession, ident: str) -> str:
 
 @dataclass
 class NewRows:
-    """Rows already written to ``folder`` that shall replace a table's rows in its own folder, ``home``."""
+    """Rows already written to ``folder`` that shall replace a table's rows in its own folder, ``home``.
+
+    ``stored`` names the columns that the files hold, if the table has more.
+    """
 
     folder: str
     home: str
     schema: T.StructType
+    stored: T.StructType | None = None
 
 
 def replace_tables(spark: SparkSession, database: str | None, new: dict[str, NewRows]) -> None:
@@ -117,7 +127,7 @@ def replace_tables(spark: SparkSession, database: str | None, new: dict[str, New
                 spark.sql(f"DROP TABLE IF EXISTS {ident}")
         raise
     for table, rows in new.items():
-        write_parquet(spark.read.schema(rows.schema).parquet(rows.folder), rows.home, mode="overwrite")
+        write_parquet(spark.read.schema(rows.stored or rows.schema).parquet(rows.folder), rows.home, mode="overwrite")
         point_table(spark, table_ident(database, table), rows.home, rows.schema)
 
 
