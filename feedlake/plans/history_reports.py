@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from feedlake.functions.sums import total
 from feedlake.functions.text import statement_fingerprint
 from feedlake.operators.concurrency import daily_peak_concurrency
+from feedlake.operators.overlaps import overlapping_pairs
 from feedlake.operators.ranking import top_k_per_group
 from feedlake.operators.sessions import gap_sessions
 from feedlake.plans.history_state import latest_state
+from feedlake.session import fresh_dir
+from feedlake.sinks.tables import write_parquet
 
 HISTORY_TYPES = ["QUERY", "DDL", "DML"]
 
@@ -280,3 +283,53 @@ def pool_admission_wait_daily(spark: SparkSession, data_dir: str, state: DataFra
         F.count_if(F.lower(F.col("attrs.admission_result")).contains("queued")).alias("n_queued"),
         F.percentile_approx(wait, [0.5, 0.9], accuracy).alias("q"))
     return out.select("pool", "day", "n", "n_queued", F.col("q")[0].alias("wait_p50_ms"), F.col("q")[1].alias("wait_p90_ms"))
+
+
+def statement_slowdowns(spark: SparkSession, data_dir: str, split: str = "2026-03-16", state: DataFrame | None = None) -> DataFrame:
+    """Recurring statements whose median run time has grown since the day ``split`` (UTC), and what that costs.
+
+    Runs are counted per run time first, so a statement that makes up much of
+    the history reaches its median as a short list of distinct run times.
+    """
+    s = _state(spark, data_dir, state).where(
+        (F.col("query_state") == "FINISHED") & F.col("start_time").isNotNull() & F.col("duration_ms").isNotNull()
+        & F.col("statement").isNotNull())
+    is_new = F.col("start_time") >= F.lit(split).cast("timestamp")
+    times = s.groupBy(statement_fingerprint(F.col("statement")).alias("fingerprint"), is_new.alias("is_new"), "duration_ms").agg(F.count("*").alias("c"))
+    group = Window.partitionBy("fingerprint", "is_new")
+    times = times.withColumn("n", F.sum("c").over(group)).withColumn("upto", F.sum("c").over(group.orderBy("duration_ms")))
+    middle = [F.min(F.when(F.col("upto") * 2 >= F.col("n") + more, F.col("duration_ms"))).cast("double") for more in (0, 1)]
+    medians = times.groupBy("fingerprint", "is_new").agg(F.max("n").alias("n"), ((middle[0] + middle[1]) / 2).alias("median"))
+    # With an odd number of runs both middles are the same run; with an even one they are neighbours.
+    both = medians.groupBy("fingerprint").agg(*[
+        F.max(F.when(F.col("is_new") == new, F.col(value))).alias(name)
+        for name, value, new in [("n_old", "n", False), ("n_new", "n", True), ("median_old_ms", "median", False), ("median_new_ms", "median", True)]])
+    return both.where(F.col("median_new_ms") > F.col("median_old_ms")).withColumn(
+        "extra_ms", (F.col("median_new_ms") - F.col("median_old_ms")) * F.col("n_new"))
+
+
+LONGEST_WAIT_MS = 400_000_000_000_000  # over 12,000 years: no longer wait changes a result
+
+
+def queue_blocking_queries(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
+    """Queries that ran while others of their pool waited for admission: how many they held up, whose, and for how long.
+
+    A queued query waits from its start for its planning wait time and runs
+    from then on; one that wasn't queued runs from its start.
+    """
+    s = _state(spark, data_dir, state).where(F.col("start_time").isNotNull())
+    waited = F.lower("attrs.admission_result").contains("queued") & F.col("attrs.planning_wait_time").rlike("^[0-9]+$")
+    wait_ms = F.least(F.coalesce(F.col("attrs.planning_wait_time").try_cast("bigint"), F.lit(LONGEST_WAIT_MS)), F.lit(LONGEST_WAIT_MS))
+    start = F.unix_micros("start_time")
+    rows = s.select("query_id", "user", F.col("attrs.pool").alias("pool"), start.alias("start"),
+                    (start + F.when(waited, wait_ms * 1000).otherwise(0)).alias("admitted"), F.unix_micros("end_time").alias("end"))
+    path = fresh_dir(spark, "admissions")
+    write_parquet(rows, path, mode="overwrite")
+    rows = spark.read.schema(rows.schema).parquet(path)
+    runs = rows.select("query_id", "user", "pool", F.col("admitted").alias("start"), "end")
+    waits = rows.select("user", "pool", "start", F.col("admitted").alias("end"))
+    pairs = overlapping_pairs(runs, waits, "pool")
+    shared = (F.least("l.end", "r.end") - F.greatest("l.start", "r.start")) / 1000
+    per_user = pairs.groupBy("l.query_id", "l.user", "l.pool", F.col("r.user").alias("waiting")).agg(F.count("*").alias("n"), F.sum(shared).alias("ms"))
+    return per_user.groupBy("query_id", "user", "pool").agg(
+        F.sum("n").alias("n_blocked"), F.count("waiting").alias("n_users"), F.sum("ms").alias("blocked_ms"))
