@@ -1,4 +1,4 @@
-"""Keeping the history tables in shape: filling gaps from dumps, merging small files."""
+"""Keeping the history tables in shape: filling gaps from dumps, merging small files, moving them elsewhere."""
 
 from __future__ import annotations
 
@@ -66,3 +66,22 @@ def compact_history(spark: SparkSession, warehouse: str, database: str, target_b
         files = compaction.compact_table(spark, database, table, f"{warehouse}/{table}", "load_date", target_bytes)
         rows.append((query_type, spark.table(K.table_ident(database, table)).count(), *files))
     return spark.createDataFrame(rows, "query_type string, n bigint, files_before bigint, files_after bigint")
+
+
+def export_history(spark: SparkSession, database: str, path: str) -> DataFrame:
+    """Write all rows of the three history tables to dump files that the backfill loads again.
+
+    Each line is a record as JSON.  The folder ``path`` must not exist; it gets
+    one folder ``day=<UTC date of startTime>`` per day, and one for rows without
+    a readable startTime.  Days are written by few tasks each, large ones by
+    several.  Returns the lines per day and table.
+    """
+    use_utc(spark)
+    day = Tm.utc_date(Tm.iso_instant(F.col("startTime"))).alias("day")
+    tables = {t: spark.table(K.table_ident(database, name)) for t, name in S.HISTORY_TABLES.items()}
+    lines = [t.select(day, F.to_json(F.struct(*S.history_schema(kind).names)).alias("value")) for kind, t in tables.items()]
+    rows = lines[0].unionByName(lines[1]).unionByName(lines[2]).hint("rebalance", "day")
+    rows.write.partitionBy("day").option("compression", "gzip").text(path)
+    days = [t.select(day, F.lit(kind).alias("kind")) for kind, t in tables.items()]
+    return days[0].unionByName(days[1]).unionByName(days[2]).groupBy("day").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind.lower()}") for kind in tables])

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.plans import history_load, history_upkeep
+from feedlake.plans import history_load, history_upkeep, raw_files
 from feedlake.session import fresh_database, fresh_dir
 from feedlake.sinks import compaction
 
@@ -116,3 +116,23 @@ def test_gaps_of_absent_tables(spark, places):
     dumps = spark.createDataFrame([("a.json", 0, json.dumps(record("x")))], DUMPS)
     assert [tuple(r)[1:] for r in history_upkeep.fill_history_gaps(spark, dumps, *places).collect()] == [("QUERY", 1)]
     assert spark.table(f"{places[1]}.history_query").count() == 1
+
+
+def test_exported_tables_load_again(spark, places):
+    odd = "tab\t, LF\n, CR\r, \u2028, \U0001f600, \"quoted\" \\ and \x00"
+    load(spark, places, [
+        record("a", statement=odd, rowsProduced=5, attributes={"pool": odd, "oom": None}, coordinator={"hostId": "h"}),
+        record("a", statement=odd), record("a", statement=odd), record("b", attributes={}, coordinator={}, detailsAvailable=False),
+        record("late", startTime="2026-03-02T00:10:00+01:00"), record(None, startTime="soon"), record("c", startTime=None, user=""),
+        record("d", "DDL", rowsProduced="007", durationMillis=2**62), record("m", "DML", startTime="2026-03-02T00:00:00Z")])
+    load(spark, places, [record("dated")], "2026-03-05")
+    folder = fresh_dir(spark, "test-export")
+    report = {(str(r.day), r.n_query, r.n_ddl, r.n_dml) for r in history_upkeep.export_history(spark, places[1], folder).collect()}
+    assert report == {("2026-03-01", 6, 1, 0), ("2026-03-02", 0, 0, 1), ("None", 2, 0, 0)}
+    copy = fresh_dir(spark, "test-copy")
+    copied = copy, fresh_database(spark, "t", copy)
+    files = raw_files.load_history_files(spark, f"{folder}/*", *copied).collect()
+    assert sum(r.n_rejected for r in files) == 0
+    for kind in ("query", "ddl", "dml"):
+        before, after = (Counter(json.dumps(r.asDict(True)) for r in spark.table(f"{p[1]}.history_{kind}").drop("load_date").collect()) for p in (places, copied))
+        assert before == after and before
