@@ -1,4 +1,4 @@
-"""Longest-prefix matching of IPv4 addresses against CIDR blocks as an equi-join.
+"""Looking up IPv4 addresses in CIDR blocks and in ranges with equi-joins.
 
 Instead of a range join, each distinct address is expanded to one key per
 prefix length that occurs among the blocks (at most 33), and joined with
@@ -9,7 +9,7 @@ lengths, never with address-block pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.net import cidr_address, cidr_prefix
@@ -35,3 +35,49 @@ def longest_prefix_match(addresses: DataFrame, addr: str, blocks: DataFrame, net
     m = a.join(b, ["_plen", "_key"])
     best = m.groupBy(addr).agg(F.max(F.struct("_plen", F.negative("_ord").alias("_o"), *payload)).alias("w"))
     return best.select(addr, *[F.col(f"w.{p}").alias(p) for p in payload])
+
+
+SLICE_BITS = 20  # the address space is swept in 4096 slices
+
+
+def range_blocks(first: str = "first", last: str = "last") -> Column:
+    """The fewest aligned blocks that make up the address range, as structs (bits, block) of 2^bits addresses.
+
+    Of each size only the outermost blocks of the range can be needed: all
+    others are part of the next larger size.
+    """
+    def low(bits: str) -> str:
+        return f"shiftright({first} + shiftleft(1L, {bits}) - 1, {bits})"
+
+    def high(bits: str) -> str:
+        return f"shiftright({last} + 1, {bits})"
+
+    outermost = f"transform(array_distinct(array({low('k')}, {high('k')} - 1)), c -> struct(k AS bits, c AS block))"
+    larger_low, larger_high = low("(x.bits + 1)"), high("(x.bits + 1)")
+    in_larger = f"{larger_low} < {larger_high} AND x.block >= 2 * {larger_low} AND x.block < 2 * {larger_high}"
+    return F.expr(f"filter(flatten(transform(sequence(0, 32), k -> {outermost})), "
+                  f"x -> {low('x.bits')} < {high('x.bits')} AND NOT ({in_larger}))")
+
+
+def innermost_values(ranges: DataFrame, sources: list[str]) -> DataFrame:
+    """For all addresses in ``ranges`` (source, first, last, place, value): how many have which value in each source.
+
+    An address takes the value of the shortest range that holds it, of equally
+    long ones that of the smallest ``place``.  Between two neighbouring range
+    bounds nothing changes, so only bounds are looked up.  Gives a struct
+    (value) per source, null where the source has no range, and ``n_addresses``.
+    """
+    width = 2**SLICE_BITS
+    bounds = ranges.select(F.explode(F.array("first", F.col("last") + 1)).alias("at")).where(F.col("at") < 2**32)
+    bounds = bounds.union(ranges.sparkSession.range(2**32 // width).select(F.col("id") * width)).distinct()
+    slice_ = F.floor(F.col("at") / width)
+    following = F.lead("at").over(Window.partitionBy(slice_).orderBy("at"))
+    bounds = bounds.select("at", (F.coalesce(following, (slice_ + 1) * width) - F.col("at")).alias("n"))
+    bounds = bounds.select("at", "n", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("bits")).withColumn("block", F.expr("shiftright(at, bits)"))
+
+    best = F.struct((F.col("last") - F.col("first")).alias("size"), "place", "value").alias("best")
+    blocks = ranges.select("source", best, F.inline(range_blocks())).groupBy("bits", "block").agg(
+        *[F.min(F.when(F.col("source") == s, F.col("best"))).alias(s) for s in sources])
+    found = bounds.join(blocks, ["bits", "block"]).groupBy("at", "n").agg(*[F.min(s).alias(s) for s in sources])
+    values = [F.when(F.col(s).isNotNull(), F.struct(F.col(s)["value"].alias("value"))).alias(s) for s in sources]
+    return found.groupBy(*values).agg(F.sum("n").alias("n_addresses"))
