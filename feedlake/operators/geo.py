@@ -73,10 +73,15 @@ def innermost_values(ranges: DataFrame, sources: list[str]) -> DataFrame:
     slice_ = F.floor(F.col("at") / width)
     following = F.lead("at").over(Window.partitionBy(slice_).orderBy("at"))
     bounds = bounds.select("at", (F.coalesce(following, (slice_ + 1) * width) - F.col("at")).alias("n"))
-    bounds = bounds.select("at", "n", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("bits")).withColumn("block", F.expr("shiftright(at, bits)"))
+    bounds = bounds.select("at", "n", F.explode(F.sequence(F.lit(0), F.lit(SLICE_BITS))).alias("bits")).withColumn("block", F.expr("shiftright(at, bits)"))
 
     best = F.struct((F.col("last") - F.col("first")).alias("size"), "place", "value").alias("best")
-    blocks = ranges.select("source", best, F.inline(range_blocks())).groupBy("bits", "block").agg(
+    # Blocks wider than a slice are cut at slices, or all bounds would look up the same few.
+    slices = F.expr(f"shiftleft(1L, greatest(bits - {SLICE_BITS}, 0))")
+    blocks = ranges.select("source", best, F.inline(range_blocks())).select(
+        "source", "best", F.least("bits", F.lit(SLICE_BITS)).alias("bits"),
+        F.explode(F.sequence(F.col("block") * slices, (F.col("block") + 1) * slices - 1)).alias("block"))
+    blocks = blocks.groupBy("bits", "block").agg(
         *[F.min(F.when(F.col("source") == s, F.col("best"))).alias(s) for s in sources])
     found = bounds.join(blocks, ["bits", "block"]).groupBy("at", "n").agg(*[F.min(s).alias(s) for s in sources])
     values = [F.when(F.col(s).isNotNull(), F.struct(F.col(s)["value"].alias("value"))).alias(s) for s in sources]
