@@ -52,3 +52,14 @@ def test_near_duplicates_recall_and_exactness(spark):
     assert all(truth[p] >= 0.7 and abs(truth[p] - j) < 1e-9 for p, j in got.items())
     high = [p for p, j in truth.items() if j >= 0.9]
     assert all(p in got for p in high)
+
+
+def test_near_duplicates_of_one_large_group(spark, monkeypatch):
+    """A group is compared block by block, and each pair is found once whatever bands it shares."""
+    monkeypatch.setattr(SM, "BLOCK", 8)
+    # made-up statement shapes that differ in one word only
+    items = [f"select a, b, c, d from t where a = ? and b > ? and c < ? limit t_{i}" for i in range(70)]
+    df = spark.createDataFrame([(t,) for t in [*items, *items[:5], None, "select ?"]], "fp string")
+    got = [tuple(r) for r in SM.near_duplicate_pairs(df, "fp", 0.7).collect()]
+    shared = len(items[0].split()) - 3
+    assert sorted(got) == [(a, b, shared / (shared + 2)) for a, b in itertools.combinations(sorted(items), 2)]
