@@ -93,6 +93,18 @@ def test_compaction_keeps_large_files_apart(spark, places):
     assert contents(spark, places) == expected
 
 
+def test_a_large_partition_is_dealt_evenly_to_its_files(spark, places):
+    load(spark, places, [record(str(i)) for i in range(800)])
+    load(spark, places, [record("dated")] * 3, "2026-03-02")
+    expected, table = contents(spark, places), spark.table(f"{places[1]}.history_query")
+    compaction.replace_partitions(spark, f"{places[1]}.history_query", f"{places[0]}/history_query", "load_date", table,
+                                  {r[0]: 8 if r[0] is None else 1 for r in table.select("load_date").distinct().collect()})
+    rows = spark.table(f"{places[1]}.history_query").groupBy(F.col("_metadata.file_path")).count().collect()
+    sizes = sorted(r["count"] for r in rows)
+    assert len(sizes) == 9 and sizes[0] == 3 and 80 <= sizes[1] <= sizes[-1] <= 120
+    assert contents(spark, places) == expected
+
+
 def test_gaps_are_filled_once_with_the_last_copy(spark, places):
     load(spark, places, [record("known"), record("known ddl", "DDL")], "2026-03-01")
     lines = [
